@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailspark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def _minus_one_micro(c):
     """The instant just before ``c`` (for the last day a half-open range touches)."""

@@ -12,9 +12,12 @@ only fills it in itself when it is unset on a local-mode session.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 
@@ -53,3 +56,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def tables_root(spark: SparkSession) -> str:
     """Default location of the stored users/activities/trackpoints tables."""
     return os.path.join(checkpoint_root(spark), "tables")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value, so
+    grouped pandas functions run on executors that do not have this library
+    installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
