@@ -78,6 +78,34 @@ def drop_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(n,) for n in dropped], "dropped string")
 
 
+def jdbc_roundtrip(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Write users, activities and trackpoints to a relational database
+    (parents first), read them back, and report per table the rows written,
+    the rows read and the rows that differ. Without ``url`` an in-process
+    in-memory Derby database is used, visible only to this JVM."""
+    import uuid
+
+    d = _data(spark, root)
+    url = url or f"jdbc:derby:memory:trailspark_{uuid.uuid4().hex[:8]};create=true"
+    tables = {"users": d.users, "activities": d.activities, "trackpoints": d.trackpoints}
+    storage.write_table(d.users, "jdbc_users")
+    storage.write_table(d.activities, "jdbc_activities")
+    storage.write_table(d.trackpoints, "jdbc_trackpoints")
+    written = {n: storage.read_table(spark, f"jdbc_{n}") for n in tables}
+    storage.write_jdbc(written, url)
+    out = None
+    for name, df in written.items():
+        back = storage.read_jdbc(spark, url, name).select(*df.columns)
+        back = back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+        row = spark.range(1).select(
+            F.lit(name).alias("table_name"),
+            F.lit(df.count()).alias("written_rows"),
+            F.lit(back.count()).alias("read_rows"),
+            F.lit(df.exceptAll(back).count() + back.exceptAll(df).count()).alias("differing_rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 # ---------------------------------------------------------- activities
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
