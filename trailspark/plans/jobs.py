@@ -67,7 +67,7 @@ def relabel_trackpoints_job(spark: SparkSession, root: str) -> DataFrame:
     tables first when they are not stored yet."""
     d = _data(spark, root)
     if not (spark.catalog.databaseExists(storage.DEFAULT_DATABASE)
-            and spark.catalog.tableExists("trackpoints", storage.DEFAULT_DATABASE)):
+            and spark.catalog.tableExists(f"{storage.DEFAULT_DATABASE}.trackpoints")):
         load_dataset(d)
     return relabel_trackpoints(d)
 
