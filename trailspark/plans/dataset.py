@@ -9,6 +9,8 @@ exists in the stored activities table).
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trailspark import schemas
 from trailspark.operators.labeling import label_trackpoints
-from trailspark.session import pin_utc
+from trailspark.session import checkpoint_root, pin_utc
 from trailspark.sources import ingest, storage
 from trailspark.sources.landing import Landing
 
@@ -75,6 +77,60 @@ class Dataset:
         return labels.unionByName(points)
 
 
+@dataclass(frozen=True)
+class Loaded:
+    """Stored users, activities and trackpoints of one load."""
+
+    users: DataFrame
+    activities: DataFrame
+    trackpoints: DataFrame
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def landing_fingerprint(dataset: Dataset) -> str:
+    """Digest of the landing files (path, size, modification time) and the
+    load settings; it changes whenever the input or the rules change."""
+    spark = dataset.spark
+    parts = [f"newlines={dataset.max_newlines}", "layout=1"]
+    for name in ("user_dirs", "labeled_id_lines", "label_lines", "plt_files"):
+        fs, path = _fs(spark, f"{dataset.landing.root.rstrip('/')}/{name}.parquet")
+        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().toString()):
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def materialize(dataset: Dataset) -> Loaded:
+    """The load of ``dataset`` stored once under the shared checkpoint
+    folder and reused by every later job on the same input.
+
+    The tables are written to a fresh folder and then renamed into place, so
+    a reader only ever sees a complete load; when two jobs race, the first
+    rename wins and the other job's copy is removed.
+    """
+    spark = dataset.spark
+    base = f"{checkpoint_root(spark)}/loads/{landing_fingerprint(dataset)}"
+    fs, final = _fs(spark, base)
+    if not fs.exists(final):
+        tmp = f"{base}.tmp-{uuid.uuid4().hex[:12]}"
+        dataset.users.write.parquet(f"{tmp}/users")
+        dataset.activities.write.parquet(f"{tmp}/activities")
+        acts = spark.read.schema(schemas.ACTIVITIES).parquet(f"{tmp}/activities")
+        points = trackpoint_table(label_trackpoints(dataset.points, acts))
+        points.sortWithinPartitions("user_id", "date_time").write.parquet(f"{tmp}/trackpoints")
+        _, tmp_path = _fs(spark, tmp)
+        if not fs.rename(tmp_path, final):
+            fs.delete(tmp_path, True)
+    return Loaded(
+        spark.read.schema(schemas.USERS).parquet(f"{base}/users"),
+        spark.read.schema(schemas.ACTIVITIES).parquet(f"{base}/activities"),
+        spark.read.schema(schemas.TRACKPOINTS).parquet(f"{base}/trackpoints"))
+
+
 def load_dataset(dataset: Dataset, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
     """Run the whole load and store ``users``, ``activities``,
     ``trackpoints``, the quarantine tables and the per-user count view in

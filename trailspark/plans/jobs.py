@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 
 from trailspark.operators import activities as act
 from trailspark.operators import labeling, movement, quality
-from trailspark.plans.dataset import Dataset, load_dataset, relabel_trackpoints
+from trailspark.plans.dataset import Dataset, Loaded, load_dataset, materialize, relabel_trackpoints
 from trailspark.sources import ingest, storage
 
 
 def _data(spark: SparkSession, root: str) -> Dataset:
+    """The lazy load of the landing tables (for jobs about the load itself
+    and for questions about activities alone)."""
     return Dataset.at(spark, root)
 
 
+def _loaded(spark: SparkSession, root: str) -> Loaded:
+    """The stored load of the landing tables, written once per input and
+    reused, for questions about trackpoints."""
+    return materialize(Dataset.at(spark, root))
+
+
 # ----------------------------------------------------------- ingestion
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
@@ -227,178 +235,176 @@ def label_trackpoints_catchup(spark, root):
 
 def labeled_trackpoints(spark, root):
     """Points that fall in an activity."""
-    return quality.labeled_trackpoints(_data(spark, root).trackpoints)
+    return quality.labeled_trackpoints(_loaded(spark, root).trackpoints)
 
 
 def mode_trackpoints(spark, root):
     """Points of walking activities."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.mode_trackpoints(d.trackpoints, d.activities).drop("activity_id")
 
 
 def segment_distances(spark, root):
     """Distance from each labelled point to the previous one of its activity."""
-    return movement.segment_distances(_data(spark, root).trackpoints)
+    return movement.segment_distances(_loaded(spark, root).trackpoints)
 
 
 def distance_travelled(spark, root):
     """Kilometres user 112 walked in activities started in 2008."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.distance_travelled(d.trackpoints, d.activities)
 
 
 def distance_per_user_mode(spark, root):
     """Kilometres per user and mode."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.distance_per_user_mode(d.trackpoints, d.activities)
 
 
 def top_users_by_distance(spark, root):
     """The twenty users who walked furthest."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.top_users_by_distance(d.trackpoints, d.activities)
 
 
 def mode_distance_per_year(spark, root):
     """Kilometres and activities per start year and mode."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.mode_distance_per_year(d.trackpoints, d.activities)
 
 
 def mode_speed_summary(spark, root):
     """Segments, kilometres, hours and mean speed per mode."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.mode_speed_summary(d.trackpoints, d.activities)
 
 
 def approx_speed_quantiles(spark, root):
     """Approximate speed percentiles per mode."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.approx_speed_quantiles(d.trackpoints, d.activities)
 
 
 def speed_outliers(spark, root):
     """Points implying more than 500 km/h."""
-    return movement.speed_outliers(_data(spark, root).trackpoints)
+    return movement.speed_outliers(_loaded(spark, root).trackpoints)
 
 
 def trip_segments(spark, root):
     """Trips split at recording gaps of five minutes."""
-    return movement.trip_segments(_data(spark, root).trackpoints)
+    return movement.trip_segments(_loaded(spark, root).trackpoints)
 
 
 def altitude_steps(spark, root):
     """Climb per walking point."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.altitude_steps(d.trackpoints, d.activities)
 
 
 def altitude_gain(spark, root):
     """Total walking climb per user."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.altitude_gain(d.users, d.trackpoints, d.activities)
 
 
 def top_altitude_gain(spark, root):
     """The twenty users who climbed most on foot."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.top_altitude_gain(d.users, d.trackpoints, d.activities)
 
 
 def altitude_gain_timeline(spark, root):
     """As-written altitude gain over one time order of all users."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return movement.altitude_gain_timeline(d.trackpoints, d.activities)
 
 
 def users_near(spark, root):
     """Users seen at the city-centre spot."""
-    return movement.users_near(_data(spark, root).trackpoints)
+    return movement.users_near(_loaded(spark, root).trackpoints)
 
 
 def spot_visitors(spark, root):
     """Users and points inside each place of interest."""
-    d = _data(spark, root)
-    return movement.spot_visitors(d.trackpoints, d.landing.spots)
+    return movement.spot_visitors(_loaded(spark, root).trackpoints, _data(spark, root).landing.spots)
 
 
 def spot_user_points(spark, root):
     """Points per place of interest and user."""
-    d = _data(spark, root)
-    return movement.spot_user_points(d.trackpoints, d.landing.spots)
+    return movement.spot_user_points(_loaded(spark, root).trackpoints, _data(spark, root).landing.spots)
 
 
 def grid_density(spark, root):
     """Points and users per 0.01-degree cell."""
-    return movement.grid_density(_data(spark, root).trackpoints)
+    return movement.grid_density(_loaded(spark, root).trackpoints)
 
 
 def approx_distinct_users_per_cell(spark, root):
     """Approximate users per 0.01-degree cell."""
-    return movement.approx_distinct_users_per_cell(_data(spark, root).trackpoints)
+    return movement.approx_distinct_users_per_cell(_loaded(spark, root).trackpoints)
 
 
 # ------------------------------------------------------------- quality
 
 def time_gaps(spark, root):
     """Recording gaps of five minutes or more within activities."""
-    return quality.time_gaps(_data(spark, root).trackpoints)
+    return quality.time_gaps(_loaded(spark, root).trackpoints)
 
 
 def time_gaps_timeline(spark, root):
     """As-written gap detection over one time order of all users."""
-    return quality.time_gaps_timeline(_data(spark, root).trackpoints)
+    return quality.time_gaps_timeline(_loaded(spark, root).trackpoints)
 
 
 def invalid_activity_counts(spark, root):
     """Activities with a recording gap, per user."""
-    return quality.invalid_activity_counts(_data(spark, root).trackpoints)
+    return quality.invalid_activity_counts(_loaded(spark, root).trackpoints)
 
 
 def users_with_gaps(spark, root):
     """Users with a recording gap."""
-    return quality.users_with_gaps(_data(spark, root).trackpoints)
+    return quality.users_with_gaps(_loaded(spark, root).trackpoints)
 
 
 def next_points(spark, root):
     """Each labelled point with the next of its activity."""
-    return quality.next_points(_data(spark, root).trackpoints)
+    return quality.next_points(_loaded(spark, root).trackpoints)
 
 
 def label_coverage(spark, root):
     """Share of each user's points that are labelled."""
-    return quality.label_coverage(_data(spark, root).trackpoints)
+    return quality.label_coverage(_loaded(spark, root).trackpoints)
 
 
 def empty_labels(spark, root):
     """Activities no point falls in."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return quality.empty_labels(d.activities, d.trackpoints)
 
 
 def duplicate_points(spark, root):
     """Repeated points of one user."""
-    return quality.duplicate_points(_data(spark, root).trackpoints)
+    return quality.duplicate_points(_loaded(spark, root).trackpoints)
 
 
 def daily_user_summary(spark, root):
     """Per user and day: points, labelled points, times, activities."""
-    return quality.daily_user_summary(_data(spark, root).trackpoints)
+    return quality.daily_user_summary(_loaded(spark, root).trackpoints)
 
 
 def user_activity_span(spark, root):
     """Per user: points, time span, active days, activities."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return quality.user_activity_span(d.users, d.trackpoints, d.activities)
 
 
 def activity_stats(spark, root):
     """Per activity: points, time, distance, climb and gaps."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return quality.activity_stats(d.activities, d.trackpoints)
 
 
 def check_integrity(spark, root):
     """Key and length rule violations of the loaded tables."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     return quality.check_integrity(d.users, d.activities, d.trackpoints)

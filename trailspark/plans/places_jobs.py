@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailspark.operators import places
-from trailspark.plans.dataset import Dataset
+from trailspark.plans.dataset import Dataset, materialize
 
 
 def stay_points(spark: SparkSession, root: str) -> DataFrame:
     """Places where a user stayed within 200 m for at least 20 minutes."""
-    return places.stay_points(Dataset.at(spark, root).trackpoints)
+    return places.stay_points(materialize(Dataset.at(spark, root)).trackpoints)
 
 
 def place_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Frequently visited places merged from all users' stay points."""
-    return places.place_clusters(places.stay_points(Dataset.at(spark, root).trackpoints))
+    return places.place_clusters(places.stay_points(materialize(Dataset.at(spark, root)).trackpoints))
 
 
 def simplify_trajectories(spark: SparkSession, root: str) -> DataFrame:
     """Each activity's path reduced to the points needed within 10 m."""
-    return places.simplify_trajectories(Dataset.at(spark, root).trackpoints)
+    return places.simplify_trajectories(materialize(Dataset.at(spark, root)).trackpoints)

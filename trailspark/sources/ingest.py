@@ -142,6 +142,12 @@ def latest_uploads(user_dirs: DataFrame, plt_files: DataFrame,
                  F.count(F.lit(1)).cast("int").alias("uploads")))
     newest = (plt_files.join(keys, "file_path")
               .where(F.col("modified_at") == F.col("latest_at")))
+    # Parsing a file costs far more than its bytes suggest, so the selected
+    # uploads are spread over an explicit number of partitions (adaptive
+    # execution would otherwise pack a few megabytes of text into one task).
+    # The window below reuses this partitioning.
+    parts = int(plt_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    newest = newest.repartition(parts, "file_path")
     one = Window.partitionBy("file_path").orderBy("modified_at")
     newest = (newest.withColumn("_copy", F.row_number().over(one))
               .where(F.col("_copy") == 1).drop("_copy", "latest_at"))
