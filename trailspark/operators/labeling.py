@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailspark.operators.sequence import apply_sorted_groups
 from trailspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -130,15 +131,16 @@ _CATCHUP_POINT_SCHEMA = T.StructType([
 ])
 
 
-def _catchup_file(points: pd.DataFrame, acts: pd.DataFrame) -> pd.DataFrame:
-    """Run the per-file cursor over one file's points (in line order)."""
-    points = points.sort_values("line_no", kind="stable").reset_index(drop=True)
-    acts = acts.sort_values("rank", kind="stable").reset_index(drop=True)
+def _catchup_file(rows: pd.DataFrame) -> pd.DataFrame:
+    """Run the per-file cursor over one file: activity rows (``kind`` 0, in
+    rank order) followed by point rows (``kind`` 1, in line order)."""
+    acts = rows[rows["kind"] == 0]
+    points = rows[rows["kind"] == 1]
     t = points["date_time"].to_numpy(dtype="datetime64[us]").astype("int64")
     k = len(acts)
     starts = acts["start_date_time"].to_numpy(dtype="datetime64[us]").astype("int64")
     ends = acts["end_date_time"].to_numpy(dtype="datetime64[us]").astype("int64")
-    lines = acts["line_no"].to_numpy(dtype="int64")
+    lines = acts["act_line"].to_numpy(dtype="int64")
     n = len(t)
     label = np.full(n, -1, dtype="int64")
     if k and n:
@@ -166,6 +168,7 @@ def _catchup_file(points: pd.DataFrame, acts: pd.DataFrame) -> pd.DataFrame:
                 if c < k and starts[c] <= ti:
                     label[idx] = lines[c]
     out = points[["source_file", "line_no", "user_id", "date_time"]].copy()
+    out["line_no"] = out["line_no"].astype("int32")
     out["activity_line_no"] = pd.array(np.where(label >= 0, label, 0), dtype="Int64")
     out.loc[label < 0, "activity_line_no"] = pd.NA
     return out
@@ -178,21 +181,28 @@ def label_trackpoints_catchup(points: DataFrame, activities: DataFrame) -> DataF
 
     Work is grouped by file. The cursor cannot pass more activities than the
     file has points, so each file needs only its user's first ``n + 1``
-    activities; they are attached with an equi-join on ``(user_id, rank)``.
-    A file holds at most a few thousand points (larger files are skipped at
-    load), so every group is small.
+    activities; they are attached with an equi-join on ``(user_id, rank)``
+    and streamed ahead of the file's points through one sorted pass. A file
+    holds at most a few thousand points (larger files are skipped at load),
+    so every group is small.
     """
     pts = points.select("source_file", "line_no", "user_id", "date_time")
     ranked = activities.select(
-        "user_id", "line_no", "start_date_time", "end_date_time",
+        "user_id", F.col("line_no").alias("act_line"), "start_date_time", "end_date_time",
         (F.row_number().over(Window.partitionBy("user_id")
                              .orderBy("start_date_time", "line_no")) - 1).alias("rank"))
     files = pts.groupBy("source_file", "user_id").agg(F.count(F.lit(1)).alias("n"))
     slots = files.select("source_file", "user_id",
                          F.explode(F.sequence(F.lit(0), F.col("n"))).alias("rank"))
     attached = slots.join(ranked, ["user_id", "rank"], "inner").select(
-        F.col("source_file").alias("file_key"), "rank", "line_no",
+        "source_file", F.lit(0).alias("kind"), F.col("rank").alias("pos"), "user_id",
+        F.lit(None).cast("timestamp_ntz").alias("date_time"), "act_line",
         "start_date_time", "end_date_time")
-    return (pts.groupBy("source_file")
-            .cogroup(attached.groupBy("file_key"))
-            .applyInPandas(_catchup_file, schema=_CATCHUP_POINT_SCHEMA))
+    point_rows = pts.select(
+        "source_file", F.lit(1).alias("kind"), F.col("line_no").cast("long").alias("pos"),
+        "user_id", "date_time", F.lit(None).cast("long").alias("act_line"),
+        F.lit(None).cast("timestamp_ntz").alias("start_date_time"),
+        F.lit(None).cast("timestamp_ntz").alias("end_date_time"))
+    rows = attached.unionByName(point_rows).withColumn("line_no", F.col("pos"))
+    return apply_sorted_groups(rows, ["source_file"], ["kind", "pos"], _catchup_file,
+                               _CATCHUP_POINT_SCHEMA)

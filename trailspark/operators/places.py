@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trailspark.operators.movement import point_order
-from trailspark.operators.sequence import fill_forward, with_previous
+from trailspark.operators.sequence import apply_sorted_groups, fill_forward, with_previous
 from trailspark.session import checkpoint_root, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,24 +55,43 @@ def _haversine_m(lat0, lon0, lat, lon):
 
 
 def _stays_in_piece(pdf: pd.DataFrame, dist_m: float, min_minutes: float) -> pd.DataFrame:
+    """Greedy stay scan over one piece, in time order.
+
+    Point i can start a stay only if the first point at least ``min_minutes``
+    later, and the point half-way to it, both lie within ``dist_m`` of point
+    i; that exact test rejects almost every moving point at once, so the
+    sequential scan visits candidate starts only.
+    """
     pdf = pdf.sort_values(["date_time", "source_file", "line_no"], kind="stable")
     lat = pdf["lat"].to_numpy(dtype="float64")
     lon = pdf["lon"].to_numpy(dtype="float64")
     t = pdf["date_time"].to_numpy(dtype="datetime64[us]").astype("int64")
     n = len(lat)
+    min_us = int(min_minutes * 60e6)
+    reach = np.searchsorted(t, t + min_us, side="left")
+    idx = np.arange(n)
+    cand = reach < n
+    far = np.minimum(reach, n - 1)
+    mid = (idx + far) // 2
+    cand &= _haversine_m(lat, lon, lat[far], lon[far]) <= dist_m
+    cand &= _haversine_m(lat, lon, lat[mid], lon[mid]) <= dist_m
+    starts = np.nonzero(cand)[0]
     rows = []
     i = 0
-    min_us = min_minutes * 60e6
-    while i < n:
+    while True:
+        k = np.searchsorted(starts, i)
+        if k == len(starts):
+            break
+        i = int(starts[k])
         # j: last index such that points i..j all lie within dist_m of point i.
         j = i
         step = 64
         while j + 1 < n:
             hi = min(n, j + 1 + step)
             d = _haversine_m(lat[i], lon[i], lat[j + 1:hi], lon[j + 1:hi])
-            far = np.nonzero(d > dist_m)[0]
-            if far.size:
-                j = j + far[0]
+            beyond = np.nonzero(d > dist_m)[0]
+            if beyond.size:
+                j = j + int(beyond[0])
                 break
             j = hi - 1
             step *= 2
@@ -107,7 +126,8 @@ def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _stays_in_piece(pdf, dist_m, min_minutes)
 
-    return pts.groupBy("user_id", "_pt", "_pf", "_pl").applyInPandas(run, schema=STAY_SCHEMA)
+    return apply_sorted_groups(pts, ["user_id", "_pt", "_pf", "_pl"],
+                               ["date_time", "source_file", "line_no"], run, STAY_SCHEMA)
 
 
 # ----------------------------------------------------------- place clusters
@@ -223,5 +243,5 @@ def simplify_trajectories(trackpoints: DataFrame, tol_m: float = 10.0,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _simplify_chunk(pdf, tol_m)
 
-    return pts.groupBy("user_id", "activity_line_no", "_chunk").applyInPandas(
-        run, schema=SIMPLIFIED_SCHEMA)
+    return apply_sorted_groups(pts, ["user_id", "activity_line_no", "_chunk"],
+                               ["date_time", "source_file", "line_no"], run, SIMPLIFIED_SCHEMA)

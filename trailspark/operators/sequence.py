@@ -20,6 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailspark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 DEFAULT_BUCKET = "hour"
 
 
@@ -90,3 +94,58 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     joined = out.join(carry, [*keys, b], "left")
     return joined.withColumn(out_col, F.coalesce("_ff_in", "_ff_carry")).drop(
         b, "_ff_in", "_ff_carry")
+
+
+def _trailing_run(keys_df) -> int:
+    """Number of trailing rows equal (NULLs equal) to the last row."""
+    import numpy as np
+    import pandas as pd
+
+    same = np.ones(len(keys_df), dtype=bool)
+    for c in keys_df.columns:
+        col = keys_df[c]
+        last = col.iloc[-1]
+        same &= (col.isna() if pd.isna(last) else (col == last)).to_numpy()
+    breaks = np.nonzero(~same)[0]
+    return len(same) if breaks.size == 0 else len(same) - 1 - int(breaks[-1])
+
+
+def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn,
+                        schema, num_partitions: int | None = None) -> DataFrame:
+    """Run ``fn(pandas_df) -> pandas_df`` once per group of ``keys``, each
+    group's rows sorted by ``order``.
+
+    Unlike a grouped ``applyInPandas`` this pays no per-group call: rows are
+    hash-partitioned by ``keys`` and sorted within partitions (a secondary
+    sort), then every partition streams through one Python worker, which cuts
+    the stream at key changes and hands each complete group to ``fn``. A
+    group is held in memory only while it is processed.
+    """
+    keys, order = list(keys), list(order)
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+
+    def run(batches):
+        import pandas as pd
+
+        def groups(block):
+            for _, grp in block.groupby(keys, sort=False, dropna=False):
+                out = fn(grp)
+                if len(out):
+                    yield out
+
+        pending = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            tail = _trailing_run(pdf[keys])
+            if tail == len(pdf):
+                pending.append(pdf)
+                continue
+            head, rest = pdf.iloc[:len(pdf) - tail], pdf.iloc[len(pdf) - tail:]
+            yield from groups(pd.concat([*pending, head]) if pending else head)
+            pending = [rest]
+        if pending:
+            yield from groups(pd.concat(pending))
+
+    return sorted_df.mapInPandas(run, schema=schema)

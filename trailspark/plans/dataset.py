@@ -134,13 +134,17 @@ def materialize(dataset: Dataset) -> Loaded:
 def load_dataset(dataset: Dataset, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
     """Run the whole load and store ``users``, ``activities``,
     ``trackpoints``, the quarantine tables and the per-user count view in
-    ``database``, replacing earlier output. Returns the stored trackpoints."""
+    ``database``, replacing earlier output. Returns the stored trackpoints.
+
+    The parsed and labelled tables come from :func:`materialize`, so file
+    contents are parsed at most once per input; every stored activity id
+    referenced by a trackpoint exists in the stored activities.
+    """
     spark = dataset.spark
-    storage.write_table(dataset.users, "users", database)
-    storage.write_table(dataset.activities, "activities", database)
-    stored_acts = storage.read_table(spark, "activities", database)
-    labelled = label_trackpoints(dataset.points, stored_acts)
-    storage.write_table(trackpoint_table(labelled), "trackpoints", database)
+    loaded = materialize(dataset)
+    storage.write_table(loaded.users, "users", database)
+    storage.write_table(loaded.activities, "activities", database)
+    storage.write_table(loaded.trackpoints, "trackpoints", database)
     storage.write_table(dataset.malformed_lines(), "malformed_lines", database)
     storage.write_table(
         ingest.skipped_files(dataset.landing.user_dirs, dataset.landing.plt_files,

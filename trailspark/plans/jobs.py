@@ -118,9 +118,9 @@ def jdbc_roundtrip(spark: SparkSession, root: str, url: str | None = None) -> Da
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each table the load produces."""
-    d = _data(spark, root)
+    d = _loaded(spark, root)
     parts = [(name, df) for name, df in
-             (("User", d.users), ("Activity", d.activities), ("Trackpoint", d.points))]
+             (("User", d.users), ("Activity", d.activities), ("Trackpoint", d.trackpoints))]
     out = None
     for name, df in parts:
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -226,9 +226,9 @@ def activity_at(spark, root):
 
 
 def label_trackpoints_catchup(spark, root):
-    """As-written per-file catch-up labelling."""
-    d = _data(spark, root)
-    return labeling.label_trackpoints_catchup(d.points, d.activities)
+    """As-written per-file catch-up labelling (of the stored points)."""
+    d = _loaded(spark, root)
+    return labeling.label_trackpoints_catchup(d.trackpoints, d.activities)
 
 
 # ------------------------------------------------------------ movement
