@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trailspark.operators.sequence import fill_forward, with_previous
+from trailspark.operators.sequence import fill_forward, running_aggregate, with_previous
 
 
 def _rows(seed, n=600):
@@ -52,3 +52,16 @@ def test_fill_forward_equals_last_ignore_nulls(spark):
     want = df.select("seq", F.last("m", ignorenulls=True).over(w).alias("x"))
     got = fill_forward(df, ["k"], [F.asc("date_time"), F.asc("seq")], "m", "x").select("seq", "x")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_aggregate_equals_window(spark):
+    df = spark.createDataFrame(_rows(4), SCHEMA)
+    order = [F.asc("date_time"), F.asc("seq")]
+    for func, inclusive in (("sum", True), ("max", False), ("max", True), ("sum", False)):
+        agg = F.sum if func == "sum" else F.max
+        w = Window.partitionBy("k").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, 0 if inclusive else -1)
+        want = df.select("seq", agg("v").over(w).alias("x"))
+        got = running_aggregate(df, ["k"], order, F.col("v"), func, "x",
+                                inclusive=inclusive, bucket_unit="hour").select("seq", "x")
+        assert sorted(got.collect()) == sorted(want.collect())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.timecalc import seconds_between, whole_hours_between
+from trailspark.operators.sequence import running_aggregate
 
 
 def _mode() -> F.Column:
@@ -35,9 +36,10 @@ def labeled_users(users: DataFrame) -> DataFrame:
 def user_activities(activities: DataFrame, user_id: str = "000") -> DataFrame:
     """One user's activities in start order with a 1-based ``position``."""
     mine = activities.where(F.col("user_id") == user_id)
-    w = Window.partitionBy("user_id").orderBy("start_date_time", "line_no")
+    mine = running_aggregate(mine, ["user_id"], [F.asc("start_date_time"), F.asc("line_no")],
+                             F.lit(1).cast("long"), "sum", "position", time_col="start_date_time")
     return mine.select(
-        F.row_number().over(w).cast("int").alias("position"), "id", "user_id",
+        F.col("position").cast("int").alias("position"), "id", "user_id",
         "transportation_mode", "start_date_time", "end_date_time", "line_no")
 
 
@@ -168,17 +170,17 @@ def overlapping_labels(activities: DataFrame) -> DataFrame:
     """
     acts = activities.where(F.col("start_date_time") < F.col("end_date_time")).select(
         "user_id", "line_no", "start_date_time", "end_date_time")
-    order = Window.partitionBy("user_id").orderBy("start_date_time", "line_no")
-    acts = acts.withColumn("pos", F.row_number().over(order))
+    acts = running_aggregate(acts, ["user_id"], [F.asc("start_date_time"), F.asc("line_no")],
+                             F.lit(1).cast("long"), "sum", "pos", time_col="start_date_time")
+    acts = acts.withColumn("pos", F.col("pos").cast("int"))
     # Starts strictly before each end: sort ends ahead of starts at equal times.
     events = (acts.select("user_id", F.col("start_date_time").alias("t"), F.lit(1).alias("kind"),
-                          F.lit(None).cast("long").alias("pos"))
+                          F.lit(None).cast("int").alias("pos"))
               .unionByName(acts.select("user_id", F.col("end_date_time").alias("t"),
                                        F.lit(0).alias("kind"), "pos")))
-    running = Window.partitionBy("user_id").orderBy("t", "kind").rowsBetween(
-        Window.unboundedPreceding, 0)
-    ends = (events.withColumn("started", F.sum("kind").over(running))
-            .where(F.col("kind") == 0).select("user_id", "pos", "started"))
+    ends = running_aggregate(events, ["user_id"], [F.asc("t"), F.asc("kind")],
+                             F.col("kind").cast("long"), "sum", "started", time_col="t")
+    ends = ends.where(F.col("kind") == 0).select("user_id", "pos", "started")
     runs = acts.join(ends, ["user_id", "pos"])
     partners = F.when(F.col("started") > F.col("pos"),
                       F.sequence(F.col("pos") + 1, F.col("started").cast("int")))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailspark.operators.sequence import apply_sorted_groups
+from trailspark.operators.sequence import apply_sorted_groups, running_aggregate
 from trailspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,12 +32,23 @@ def _minus_one_micro(c):
     return c - F.expr("INTERVAL 1 MICROSECOND")
 
 
+def _activity_order():
+    return [F.asc("start_date_time"), F.asc("line_no")]
+
+
 def _earlier_max_end(activities: DataFrame) -> DataFrame:
     """Adds ``prev_end``: latest end among the user's activities ordered
     before this one by ``(start_date_time, line_no)``."""
-    w = (Window.partitionBy("user_id").orderBy("start_date_time", "line_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return activities.withColumn("prev_end", F.max("end_date_time").over(w))
+    return running_aggregate(activities, ["user_id"], _activity_order(), F.col("end_date_time"),
+                             "max", "prev_end", inclusive=False, time_col="start_date_time")
+
+
+def activity_ranks(activities: DataFrame, out_col: str = "rank") -> DataFrame:
+    """Adds the 0-based position of each activity in its user's
+    ``(start_date_time, line_no)`` order."""
+    ranked = running_aggregate(activities, ["user_id"], _activity_order(), F.lit(1).cast("long"),
+                               "sum", out_col, time_col="start_date_time")
+    return ranked.withColumn(out_col, (F.col(out_col) - 1).cast("int"))
 
 
 def half_open_pieces(activities: DataFrame) -> DataFrame:
@@ -88,17 +99,19 @@ def _closed_pieces(activities: DataFrame) -> DataFrame:
         "line_no", "transportation_mode", "start_date_time", "end_date_time", "prev_end")
 
 
-def activity_at(probes: DataFrame, activities: DataFrame) -> DataFrame:
+def activity_at(probes: DataFrame, activities: DataFrame, match_user: bool = True) -> DataFrame:
     """For each probe ``(probe_id, user_dir, probe_time)`` the activity with
     ``start <= probe_time <= end`` of that user (any user when ``user_dir``
-    is NULL) with the earliest start, then lowest user id, then lowest line.
+    is NULL, or for every probe when ``match_user`` is False) with the
+    earliest start, then lowest user id, then lowest line.
 
     Returns ``probe_id, activity_user_id, activity_line_no,
     transportation_mode``, NULLs when nothing matches. Within a user at most
     one piece contains the probe, so a probe meets at most one candidate per
     user."""
     pieces = _closed_pieces(activities)
-    pr = probes.select("probe_id", "user_dir", "probe_time",
+    user = F.col("user_dir") if match_user else F.lit(None).cast("string")
+    pr = probes.select("probe_id", user.alias("user_dir"), "probe_time",
                        F.to_date("probe_time").alias("_day"))
     inside = ((pieces["start_date_time"] <= pr["probe_time"])
               & (pr["probe_time"] <= pieces["end_date_time"])
@@ -187,10 +200,9 @@ def label_trackpoints_catchup(points: DataFrame, activities: DataFrame) -> DataF
     so every group is small.
     """
     pts = points.select("source_file", "line_no", "user_id", "date_time")
-    ranked = activities.select(
-        "user_id", F.col("line_no").alias("act_line"), "start_date_time", "end_date_time",
-        (F.row_number().over(Window.partitionBy("user_id")
-                             .orderBy("start_date_time", "line_no")) - 1).alias("rank"))
+    ranked = activity_ranks(activities.select(
+        "user_id", "line_no", "start_date_time", "end_date_time")).withColumnRenamed(
+        "line_no", "act_line")
     files = pts.groupBy("source_file", "user_id").agg(F.count(F.lit(1)).alias("n"))
     slots = files.select("source_file", "user_id",
                          F.explode(F.sequence(F.lit(0), F.col("n"))).alias("rank"))

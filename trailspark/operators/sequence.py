@@ -149,3 +149,35 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
             yield from groups(pd.concat(pending))
 
     return sorted_df.mapInPandas(run, schema=schema)
+
+
+def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                      value: Column, func: str, out_col: str, inclusive: bool = True,
+                      time_col: str = "date_time", bucket_unit: str = "day") -> DataFrame:
+    """Add ``out_col``: the running ``sum`` or ``max`` of ``value`` over the
+    rows before (and, when ``inclusive``, at) each row in ``order`` within
+    ``keys`` (NULL when there are none).
+
+    Equivalent to ``func(value).over(Window.partitionBy(keys).orderBy(order)
+    .rowsBetween(unboundedPreceding, 0 or -1))``, computed per ``(key,
+    bucket)`` plus a carry from the per-bucket totals of earlier buckets, so
+    no key is handled by a single task.
+    """
+    if func not in ("sum", "max"):
+        raise ValueError("func must be 'sum' or 'max'")
+    agg = F.sum if func == "sum" else F.max
+    b = "_ra_bucket"
+    frame_end = 0 if inclusive else -1
+    wb = _pw(keys, [b]).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    out = df.withColumn(b, _bucket(time_col, bucket_unit)).withColumn("_ra_v", value)
+    out = out.withColumn("_ra_in", agg("_ra_v").over(wb))
+    per_bucket = out.groupBy(*keys, b).agg(agg("_ra_v").alias("_ra_tot"))
+    wc = _pw(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, b, agg("_ra_tot").over(wc).alias("_ra_carry"))
+    joined = out.join(carry, [*keys, b], "left")
+    if func == "sum":
+        both = F.when(F.col("_ra_in").isNull() & F.col("_ra_carry").isNull(), F.lit(None)) \
+            .otherwise(F.coalesce("_ra_in", F.lit(0)) + F.coalesce("_ra_carry", F.lit(0)))
+    else:
+        both = F.greatest("_ra_in", "_ra_carry")
+    return joined.withColumn(out_col, both).drop(b, "_ra_v", "_ra_in", "_ra_carry")
