@@ -145,6 +145,7 @@ def load_dataset(dataset: Dataset, database: str = storage.DEFAULT_DATABASE) ->
     storage.write_table(loaded.users, "users", database)
     storage.write_table(loaded.activities, "activities", database)
     storage.write_table(loaded.trackpoints, "trackpoints", database)
+    storage.set_source(spark, "trackpoints", dataset.landing.root, database)
     storage.write_table(dataset.malformed_lines(), "malformed_lines", database)
     storage.write_table(
         ingest.skipped_files(dataset.landing.user_dirs, dataset.landing.plt_files,
@@ -170,5 +171,6 @@ def relabel_trackpoints(dataset: Dataset, database: str = storage.DEFAULT_DATABA
     relabelled = label_trackpoints(base, acts).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRACKPOINTS.fields])
     storage.replace_table(relabelled, "trackpoints", database)
+    storage.set_source(spark, "trackpoints", dataset.landing.root, database)
     storage.create_count_view(spark, database)
     return storage.read_table(spark, "trackpoints", database)

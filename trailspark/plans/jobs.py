@@ -72,10 +72,9 @@ def load_dataset_job(spark: SparkSession, root: str) -> DataFrame:
 
 def relabel_trackpoints_job(spark: SparkSession, root: str) -> DataFrame:
     """Relabel stored trackpoints against the current label files. Loads the
-    tables first when they are not stored yet."""
+    tables first when no trackpoints of this landing folder are stored."""
     d = _data(spark, root)
-    if not (spark.catalog.databaseExists(storage.DEFAULT_DATABASE)
-            and spark.catalog.tableExists(f"{storage.DEFAULT_DATABASE}.trackpoints")):
+    if storage.stored_source(spark, "trackpoints") != d.landing.root:
         load_dataset(d)
     return relabel_trackpoints(d)
 
