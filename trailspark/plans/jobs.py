@@ -1,11 +1,13 @@
 """End-to-end jobs: each takes ``(spark, root)``, where ``root`` is the folder
 of the landing tables, and returns a DataFrame.
 
-Analytics jobs build users, activities and trackpoints from the landing
-tables in the same lazy plan (see :class:`trailspark.plans.dataset.Dataset`)
-and apply one operator with its default parameters. Jobs that store tables
-(``load_dataset_job``, ``relabel_trackpoints_job``, ``drop_tables_job``) use
-the session catalog.
+Questions about activities build them from the landing tables in the same
+lazy plan (see :class:`trailspark.plans.dataset.Dataset`); questions about
+trackpoints read the stored load of the same input
+(:func:`trailspark.plans.dataset.materialize`). Each applies one operator
+with its default parameters. Jobs that store tables (the load steps,
+``load_dataset_job``, ``relabel_trackpoints_job``, ``drop_tables_job``) use
+the session catalog database ``trajectories``.
 """
 
 from __future__ import annotations
@@ -34,18 +36,33 @@ def _loaded(spark: SparkSession, root: str) -> Loaded:
 # ----------------------------------------------------------- ingestion
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
-    """Users: one per folder of Data/, flagged when listed as labelled."""
-    return _data(spark, root).users
+    """Users: one per folder of Data/, flagged when listed as labelled.
+    Stores the ``users`` table and returns it."""
+    storage.write_table(_data(spark, root).users, "users")
+    return storage.read_table(spark, "users")
 
 
 def load_activities(spark: SparkSession, root: str) -> DataFrame:
-    """Activities: one per valid label line of each labelled user."""
-    return _data(spark, root).activities
+    """Activities: one per valid label line of each labelled user. Stores the
+    ``activities`` table and the quarantine of malformed label lines
+    (``malformed_label_lines``) and returns the stored activities."""
+    d = _data(spark, root)
+    storage.write_table(d.activities, "activities")
+    storage.write_table(ingest.malformed_label_lines(d.users, d.landing.label_lines),
+                        "malformed_label_lines")
+    return storage.read_table(spark, "activities")
 
 
 def read_trajectories(spark: SparkSession, root: str) -> DataFrame:
-    """GPS points of the latest upload of every non-skipped trajectory file."""
-    return _data(spark, root).points
+    """GPS points of the latest upload of every non-skipped trajectory file.
+    Stores the list of skipped files (``skipped_files``) and the quarantine
+    of malformed point lines (``malformed_point_lines``)."""
+    d = _data(spark, root)
+    storage.write_table(ingest.skipped_files(d.landing.user_dirs, d.landing.plt_files),
+                        "skipped_files")
+    storage.write_table(ingest.malformed_point_lines(d.landing.user_dirs, d.landing.plt_files),
+                        "malformed_point_lines")
+    return d.points
 
 
 def skipped_files(spark: SparkSession, root: str) -> DataFrame:
