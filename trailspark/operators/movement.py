@@ -106,6 +106,26 @@ def distance_per_user_mode(trackpoints: DataFrame, activities: DataFrame) -> Dat
         F.coalesce(F.sum("segment_km"), F.lit(0.0)).alias("distance_km"))
 
 
+def daily_distance(trackpoints: DataFrame) -> DataFrame:
+    """Kilometres each user covered per calendar day (of the point closing
+    each segment) within activities, with the activities seen that day."""
+    seg = segments(trackpoints)
+    per_act = seg.groupBy("user_id", F.to_date("date_time").alias("day"), "activity_line_no").agg(
+        F.coalesce(F.sum("segment_km"), F.lit(0.0)).alias("km"))
+    return per_act.groupBy("user_id", "day").agg(
+        F.sum("km").alias("distance_km"), F.count(F.lit(1)).alias("activities"))
+
+
+def monthly_active_users(trackpoints: DataFrame) -> DataFrame:
+    """Per calendar month of ``date_time``: users with any point, and points.
+    Counted per (month, user) first, so no distinct count is needed."""
+    per_user = trackpoints.groupBy(
+        F.date_trunc("month", "date_time").cast("date").alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("n").alias("points"))
+
+
 def top_users_by_distance(trackpoints: DataFrame, activities: DataFrame,
                           n: int | None = 20, mode: str = "walk") -> DataFrame:
     """The ``n`` users with most kilometres in ``mode``."""

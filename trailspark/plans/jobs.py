@@ -283,6 +283,16 @@ def top_users_by_distance(spark, root):
     return movement.top_users_by_distance(d.trackpoints, d.activities)
 
 
+def daily_distance(spark, root):
+    """Kilometres per user and day within activities."""
+    return movement.daily_distance(_loaded(spark, root).trackpoints)
+
+
+def monthly_active_users(spark, root):
+    """Users with points and points per calendar month."""
+    return movement.monthly_active_users(_loaded(spark, root).trackpoints)
+
+
 def mode_distance_per_year(spark, root):
     """Kilometres and activities per start year and mode."""
     d = _loaded(spark, root)
