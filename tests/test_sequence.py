@@ -28,10 +28,10 @@ SCHEMA = "k string, date_time timestamp_ntz, seq int, v int"
 def test_with_previous_equals_lag(spark):
     df = spark.createDataFrame(_rows(1), SCHEMA)
     order = [F.asc("date_time"), F.asc("seq")]
-    for keys, n in ((["k"], 1), (["k"], 2), ([], 2)):
+    for keys, n in ((["k"], 1), ([], 1), (["k"], 2), ([], 2)):
         w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order)
         want = df.select("seq", *[F.lag("v", k).over(w).alias(f"p{k}") for k in range(1, n + 1)])
-        got = with_previous(df, keys, order, ["v"], n=n).select(
+        got = with_previous(df, keys, ["date_time", "seq"], ["v"], n=n).select(
             "seq", *[F.col(f"prev{k}_v").alias(f"p{k}") for k in range(1, n + 1)])
         assert sorted(got.collect()) == sorted(want.collect())
 
@@ -40,7 +40,7 @@ def test_with_previous_descending_is_lead(spark):
     df = spark.createDataFrame(_rows(2), SCHEMA)
     w = Window.partitionBy("k").orderBy("date_time", "seq")
     want = df.select("seq", F.lead("v").over(w).alias("x"))
-    got = with_previous(df, ["k"], [F.desc("date_time"), F.desc("seq")], ["v"]).select(
+    got = with_previous(df, ["k"], ["date_time", "seq"], ["v"], descending=True).select(
         "seq", F.col("prev1_v").alias("x"))
     assert sorted(got.collect()) == sorted(want.collect())
 

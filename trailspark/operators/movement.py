@@ -19,6 +19,7 @@ from trailspark.functions.timecalc import seconds_between
 from trailspark.operators.activities import _ranked
 from trailspark.operators.sequence import fill_forward, with_previous
 
+# Order of a user's points: time, then file and line for equal times.
 POINT_ORDER = ("date_time", "source_file", "line_no")
 
 
@@ -50,7 +51,7 @@ def segments(trackpoints: DataFrame) -> DataFrame:
     pts = labelled(trackpoints).select(
         "user_id", "source_file", "line_no", "activity_id", "activity_line_no",
         "date_time", "lat", "lon")
-    pts = with_previous(pts, ["user_id"], point_order(),
+    pts = with_previous(pts, ["user_id"], POINT_ORDER,
                         ["lat", "lon", "activity_id", "date_time"])
     same = F.col("prev1_activity_id") == F.col("activity_id")
     km = haversine_km(F.col("prev1_lat"), F.col("prev1_lon"), F.col("lat"), F.col("lon"))
@@ -180,7 +181,7 @@ def speed_outliers(trackpoints: DataFrame, max_kmh: float = 500.0) -> DataFrame:
     """Points implying more than ``max_kmh`` from the user's previous point
     (labelled or not) recorded strictly earlier."""
     pts = trackpoints.select("user_id", "source_file", "line_no", "date_time", "lat", "lon")
-    pts = with_previous(pts, ["user_id"], point_order(), ["date_time", "lat", "lon"])
+    pts = with_previous(pts, ["user_id"], POINT_ORDER, ["date_time", "lat", "lon"])
     pts = pts.where(F.col("prev1_date_time") < F.col("date_time"))
     km = haversine_km(F.col("prev1_lat"), F.col("prev1_lon"), F.col("lat"), F.col("lon"))
     hours = seconds_between(F.col("prev1_date_time"), F.col("date_time")) / 3600.0
@@ -196,7 +197,7 @@ def trip_segments(trackpoints: DataFrame, min_gap_seconds: int = 300) -> DataFra
     kilometres between consecutive points."""
     pts = trackpoints.select("user_id", "source_file", "line_no", "date_time", "lat", "lon",
                              "activity_id")
-    pts = with_previous(pts, ["user_id"], point_order(), ["date_time", "lat", "lon"])
+    pts = with_previous(pts, ["user_id"], POINT_ORDER, ["date_time", "lat", "lon"])
     starts = (F.col("prev1_date_time").isNull()
               | (seconds_between(F.col("prev1_date_time"), F.col("date_time"))
                  >= int(min_gap_seconds)))
@@ -219,7 +220,7 @@ def altitude_steps(trackpoints: DataFrame, activities: DataFrame,
     """Climb from the previous known-altitude point of the same activity,
     over points of activities of ``mode`` with altitude other than -777."""
     pts = mode_trackpoints(trackpoints, activities, mode).where(F.col("altitude") != -777)
-    pts = with_previous(pts, ["user_id"], point_order(), ["altitude", "activity_id"])
+    pts = with_previous(pts, ["user_id"], POINT_ORDER, ["altitude", "activity_id"])
     gain = F.when(F.col("prev1_activity_id") == F.col("activity_id"),
                   F.greatest(F.col("altitude") - F.col("prev1_altitude"), F.lit(0)))
     return pts.select("source_file", "line_no", "user_id", "activity_line_no", "altitude",
@@ -250,8 +251,7 @@ def altitude_gain_timeline(trackpoints: DataFrame, activities: DataFrame,
     so the first climb of each later run is lost. The whole-table order runs
     per hour bucket with stitched edges (two predecessors are needed)."""
     pts = mode_trackpoints(trackpoints, activities, mode).where(F.col("altitude") != -777)
-    order = [F.asc("date_time"), F.asc("user_id"), F.asc("activity_line_no"),
-             F.asc("source_file"), F.asc("line_no")]
+    order = ["date_time", "user_id", "activity_line_no", "source_file", "line_no"]
     pts = with_previous(pts, [], order, ["altitude", "activity_id"], n=2)
     reset = F.col("prev2_activity_id").isNotNull() & (
         F.col("prev2_activity_id") != F.col("prev1_activity_id"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
-from trailspark.operators.movement import point_order
+from trailspark.operators.movement import POINT_ORDER, point_order
 from trailspark.operators.sequence import apply_sorted_groups, fill_forward, with_previous
 from trailspark.session import checkpoint_root, ship_with_tasks
 
@@ -112,7 +112,7 @@ def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
     """Stays: ``user_id, arrive, leave, points, lat, lon`` (means of the
     stay's points). Each user's points are ordered by time, file and line."""
     pts = trackpoints.select("user_id", "source_file", "line_no", "date_time", "lat", "lon")
-    pts = with_previous(pts, ["user_id"], point_order(), ["lat", "lon"])
+    pts = with_previous(pts, ["user_id"], POINT_ORDER, ["lat", "lon"])
     jump = haversine_km(F.col("prev1_lat"), F.col("prev1_lon"), F.col("lat"), F.col("lon"))
     starts = F.col("prev1_lat").isNull() | (jump * 1000.0 > 2.0 * dist_m)
     pts = pts.withColumn("_marker", F.when(starts, F.struct(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.timecalc import whole_minutes_between
-from trailspark.operators.movement import labelled, point_order, segments
+from trailspark.operators.movement import POINT_ORDER, labelled, segments
 from trailspark.operators.sequence import with_previous
 
 GAP_COLUMNS = ["user_id", "source_file", "line_no", "activity_line_no", "date_time",
@@ -19,7 +19,7 @@ def time_gaps(trackpoints: DataFrame, min_gap_minutes: int = 5) -> DataFrame:
     other users never hide a gap."""
     pts = labelled(trackpoints).select("user_id", "source_file", "line_no",
                                        "activity_line_no", "date_time")
-    pts = with_previous(pts, ["user_id", "activity_line_no"], point_order(), ["date_time"])
+    pts = with_previous(pts, ["user_id", "activity_line_no"], POINT_ORDER, ["date_time"])
     gap = whole_minutes_between(F.col("prev1_date_time"), F.col("date_time"))
     out = pts.withColumn("gap_minutes", gap.cast("int")).withColumnRenamed(
         "prev1_date_time", "prev_date_time")
@@ -32,9 +32,9 @@ def time_gaps_timeline(trackpoints: DataFrame, min_gap_minutes: int = 5) -> Data
     file, line); it must be in the same activity and the absolute whole-minute
     difference must exceed ``min_gap_minutes - 1``."""
     pts = trackpoints.select("user_id", "source_file", "line_no", "activity_id",
-                             "activity_line_no", "date_time")
-    order = [F.asc("date_time"), F.asc(F.col("activity_id").isNotNull()), F.asc("user_id"),
-             F.asc("activity_line_no"), F.asc("source_file"), F.asc("line_no")]
+                             "activity_line_no", "date_time",
+                             F.col("activity_id").isNotNull().alias("_labelled"))
+    order = ["date_time", "_labelled", "user_id", "activity_line_no", "source_file", "line_no"]
     pts = with_previous(pts, [], order, ["activity_id", "date_time"])
     diff = F.abs(whole_minutes_between(F.col("prev1_date_time"), F.col("date_time")))
     out = pts.where(F.col("activity_id").isNotNull()
@@ -71,8 +71,8 @@ def next_points(trackpoints: DataFrame) -> DataFrame:
     minutes to it (NULL at an activity's last point)."""
     pts = labelled(trackpoints).select("user_id", "source_file", "line_no",
                                        "activity_line_no", "date_time")
-    pts = with_previous(pts, ["user_id", "activity_line_no"], point_order(descending=True),
-                        ["date_time"])
+    pts = with_previous(pts, ["user_id", "activity_line_no"], POINT_ORDER,
+                        ["date_time"], descending=True)
     minutes = whole_minutes_between(F.col("date_time"), F.col("prev1_date_time"))
     return pts.select("user_id", "source_file", "line_no", "activity_line_no", "date_time",
                       F.col("prev1_date_time").alias("next_date_time"),
@@ -154,7 +154,7 @@ def activity_stats(activities: DataFrame, trackpoints: DataFrame,
         F.coalesce(F.sum("segment_km"), F.lit(0.0)).alias("distance_km"))
     alt = labelled(trackpoints).where(F.col("altitude") != -777).select(
         "user_id", "activity_line_no", "source_file", "line_no", "date_time", "altitude")
-    alt = with_previous(alt, keys, point_order(), ["altitude"])
+    alt = with_previous(alt, keys, POINT_ORDER, ["altitude"])
     climb = alt.groupBy(*keys).agg(F.sum(F.greatest(
         F.col("altitude") - F.col("prev1_altitude"), F.lit(0))).alias("altitude_gain"))
     gaps = time_gaps(trackpoints, min_gap_minutes).groupBy(*keys).agg(

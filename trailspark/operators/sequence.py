@@ -36,18 +36,54 @@ def _pw(keys: Sequence[str], extra: Sequence[str] = ()) -> Window:
     return Window.partitionBy(*cols) if cols else Window.partitionBy()
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   values: Sequence[str], n: int = 1, time_col: str = "date_time",
-                  bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
+                  bucket_unit: str = DEFAULT_BUCKET, descending: bool = False) -> DataFrame:
     """Add ``prev{k}_{v}`` (the value ``v`` of the k-th preceding row within
-    the same ``keys`` in ``order``) for k = 1..n and every ``v`` in ``values``.
-
-    Equivalent to ``lag(v, k).over(Window.partitionBy(keys).orderBy(order))``.
-    ``keys`` may be empty for one order over the whole table; key values must
-    not be NULL. Passing a descending order gives ``lead``.
+    the same ``keys`` in the order of the ``order`` columns) for k = 1..n and
+    every ``v`` in ``values``.
+
+    Equivalent to ``lag(v, k).over(Window.partitionBy(keys).orderBy(order))``
+    (``descending`` reverses the order, which gives ``lead``). ``keys`` may be
+    empty for one order over the whole table; key values must not be NULL
+    and the order columns must identify a row.
+
+    For ``n = 1`` the row before each bucket comes from a per-bucket
+    ``max(struct(order, values))`` aggregate over the input, which combines
+    map-side, so besides the window only one row per key, bucket and input
+    partition is shuffled.
     """
+    order, keys, values = list(order), list(keys), list(values)
+    sort = [F.desc(c) if descending else F.asc(c) for c in order]
+    if n > 1:
+        return _with_previous_edges(df, keys, sort, values, n, time_col, bucket_unit)
+    b = "_seq_bucket"
+    src = df.withColumn(b, _bucket(time_col, bucket_unit))
+    wb = _pw(keys, [b]).orderBy(*sort)
+    out = src.withColumn("_seq_rn", F.row_number().over(wb))
+    for v in values:
+        out = out.withColumn(f"_seq_in_{v}", F.lag(v, 1).over(wb))
+    last = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                    *[F.col(v).alias(f"v_{v}") for v in values])
+    pick = F.min if descending else F.max
+    per_bucket = src.groupBy(*keys, b).agg(pick(last).alias("_seq_last"))
+    wc = _pw(keys).orderBy(F.desc(b) if descending else F.asc(b))
+    carry = per_bucket.select(*keys, b, F.lag("_seq_last").over(wc).alias("_seq_carry"))
+    joined = out.join(carry, [*keys, b], "left")
+    for v in values:
+        joined = joined.withColumn(
+            f"prev1_{v}", F.when(F.col("_seq_rn") > 1, F.col(f"_seq_in_{v}"))
+            .otherwise(F.col(f"_seq_carry.v_{v}")))
+    return joined.drop(*[c for c in joined.columns if c.startswith("_seq_")])
+
+
+def _with_previous_edges(df: DataFrame, keys: list, sort: list, values: list, n: int,
+                         time_col: str, bucket_unit: str) -> DataFrame:
+    """``with_previous`` for several predecessors: each bucket's first rows are
+    repaired from an edge table of the first row and last ``n`` rows of every
+    bucket, ordered per key."""
     b = "_seq_bucket"
-    wb = _pw(keys, [b]).orderBy(*order)
+    wb = _pw(keys, [b]).orderBy(*sort)
     out = df.withColumn(b, _bucket(time_col, bucket_unit))
     out = out.withColumn("_seq_rn", F.row_number().over(wb))
     out = out.withColumn("_seq_cnt", F.count(F.lit(1)).over(
@@ -57,7 +93,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             out = out.withColumn(f"_seq_in{k}_{v}", F.lag(v, k).over(wb))
 
     edges = out.where((F.col("_seq_rn") == 1) | (F.col("_seq_rn") > F.col("_seq_cnt") - n))
-    we = _pw(keys).orderBy(*order)
+    we = _pw(keys).orderBy(*sort)
     firsts = edges.select(
         *keys, b, "_seq_rn",
         *[F.lag(v, k).over(we).alias(f"_seq_e{k}_{v}") for k in range(1, n + 1) for v in values]
@@ -86,9 +122,9 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     (for example a struct of the order columns of the row that set it)."""
     b = "_ff_bucket"
     wb = _pw(keys, [b]).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.withColumn(b, _bucket(time_col, bucket_unit))
-    out = out.withColumn("_ff_in", F.last(marker, ignorenulls=True).over(wb))
-    per_bucket = out.groupBy(*keys, b).agg(F.max(marker).alias("_ff_last"))
+    src = df.withColumn(b, _bucket(time_col, bucket_unit))
+    out = src.withColumn("_ff_in", F.last(marker, ignorenulls=True).over(wb))
+    per_bucket = src.groupBy(*keys, b).agg(F.max(marker).alias("_ff_last"))
     wc = _pw(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, b, F.max("_ff_last").over(wc).alias("_ff_carry"))
     joined = out.join(carry, [*keys, b], "left")
@@ -169,9 +205,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     b = "_ra_bucket"
     frame_end = 0 if inclusive else -1
     wb = _pw(keys, [b]).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    out = df.withColumn(b, _bucket(time_col, bucket_unit)).withColumn("_ra_v", value)
-    out = out.withColumn("_ra_in", agg("_ra_v").over(wb))
-    per_bucket = out.groupBy(*keys, b).agg(agg("_ra_v").alias("_ra_tot"))
+    src = df.withColumn(b, _bucket(time_col, bucket_unit)).withColumn("_ra_v", value)
+    out = src.withColumn("_ra_in", agg("_ra_v").over(wb))
+    per_bucket = src.groupBy(*keys, b).agg(agg("_ra_v").alias("_ra_tot"))
     wc = _pw(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, b, agg("_ra_tot").over(wc).alias("_ra_carry"))
     joined = out.join(carry, [*keys, b], "left")
