@@ -79,11 +79,14 @@ class Dataset:
 
 @dataclass(frozen=True)
 class Loaded:
-    """Stored users, activities and trackpoints of one load."""
+    """Stored users, activities and trackpoints of one load, with its
+    quarantine (``malformed_lines``) and the files it skipped."""
 
     users: DataFrame
     activities: DataFrame
     trackpoints: DataFrame
+    malformed_lines: DataFrame
+    skipped_files: DataFrame
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,7 +99,7 @@ def landing_fingerprint(dataset: Dataset) -> str:
     """Digest of the landing files (path, size, modification time) and the
     load settings; it changes whenever the input or the rules change."""
     spark = dataset.spark
-    parts = [f"newlines={dataset.max_newlines}", "layout=1"]
+    parts = [f"newlines={dataset.max_newlines}", "layout=2"]
     for name in ("user_dirs", "labeled_id_lines", "label_lines", "plt_files"):
         fs, path = _fs(spark, f"{dataset.landing.root.rstrip('/')}/{name}.parquet")
         for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().toString()):
@@ -108,27 +111,54 @@ def materialize(dataset: Dataset) -> Loaded:
     """The load of ``dataset`` stored once under the shared checkpoint
     folder and reused by every later job on the same input.
 
-    The tables are written to a fresh folder and then renamed into place, so
-    a reader only ever sees a complete load; when two jobs race, the first
-    rename wins and the other job's copy is removed.
+    File text is parsed once: the classified lines are kept (spilling to
+    disk as needed) while both the labelled points and the quarantine of
+    malformed lines are written from them; the raw text is kept only for
+    malformed lines. The tables are written to a fresh folder and then
+    renamed into place, so a reader only ever sees a complete load; when two
+    jobs race, the first rename wins and the other job's copy is removed.
     """
     spark = dataset.spark
     base = f"{checkpoint_root(spark)}/loads/{landing_fingerprint(dataset)}"
     fs, final = _fs(spark, base)
     if not fs.exists(final):
         tmp = f"{base}.tmp-{uuid.uuid4().hex[:12]}"
+        land = dataset.landing
         dataset.users.write.parquet(f"{tmp}/users")
         dataset.activities.write.parquet(f"{tmp}/activities")
         acts = spark.read.schema(schemas.ACTIVITIES).parquet(f"{tmp}/activities")
-        points = trackpoint_table(label_trackpoints(dataset.points, acts))
-        points.sortWithinPartitions("user_id", "date_time").write.parquet(f"{tmp}/trackpoints")
+        files = ingest.latest_uploads(land.user_dirs, land.plt_files, dataset.max_newlines)
+        files.where(F.col("skipped")).select("file_path", "user_dir", "newline_count") \
+            .write.parquet(f"{tmp}/skipped_files")
+        lines = ingest.classify_point_lines(ingest.file_lines(files.where(~F.col("skipped"))))
+        lines = lines.where(F.col("kind") != "blank").withColumn(
+            "line", F.when(F.col("kind") == "malformed", F.col("line"))).persist()
+        try:
+            points = lines.where(F.col("kind") == "point").select(
+                F.col("user_dir").alias("user_id"), F.col("file_path").alias("source_file"),
+                "line_no", "lat", "lon", "altitude", "date_days", "date_time")
+            table = trackpoint_table(label_trackpoints(points, acts))
+            table.sortWithinPartitions("user_id", "date_time").write.parquet(f"{tmp}/trackpoints")
+            bad_points = lines.where(F.col("kind") == "malformed").select(
+                F.lit("points").alias("kind"), F.col("file_path").alias("path"),
+                F.col("line_no").cast("long").alias("line_no"), "line")
+            bad_labels = ingest.malformed_label_lines(dataset.users, land.label_lines)
+            bad_labels.unionByName(bad_points).write.parquet(f"{tmp}/malformed_lines")
+        finally:
+            lines.unpersist()
         _, tmp_path = _fs(spark, tmp)
         if not fs.rename(tmp_path, final):
             fs.delete(tmp_path, True)
     return Loaded(
         spark.read.schema(schemas.USERS).parquet(f"{base}/users"),
         spark.read.schema(schemas.ACTIVITIES).parquet(f"{base}/activities"),
-        spark.read.schema(schemas.TRACKPOINTS).parquet(f"{base}/trackpoints"))
+        spark.read.schema(schemas.TRACKPOINTS).parquet(f"{base}/trackpoints"),
+        spark.read.schema(MALFORMED_SCHEMA).parquet(f"{base}/malformed_lines"),
+        spark.read.schema(SKIPPED_SCHEMA).parquet(f"{base}/skipped_files"))
+
+
+MALFORMED_SCHEMA = "kind string, path string, line_no bigint, line string"
+SKIPPED_SCHEMA = "file_path string, user_dir string, newline_count int"
 
 
 def load_dataset(dataset: Dataset, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
@@ -146,10 +176,8 @@ def load_dataset(dataset: Dataset, database: str = storage.DEFAULT_DATABASE) ->
     storage.write_table(loaded.activities, "activities", database)
     storage.write_table(loaded.trackpoints, "trackpoints", database)
     storage.set_source(spark, "trackpoints", dataset.landing.root, database)
-    storage.write_table(dataset.malformed_lines(), "malformed_lines", database)
-    storage.write_table(
-        ingest.skipped_files(dataset.landing.user_dirs, dataset.landing.plt_files,
-                             dataset.max_newlines), "skipped_files", database)
+    storage.write_table(loaded.malformed_lines, "malformed_lines", database)
+    storage.write_table(loaded.skipped_files, "skipped_files", database)
     storage.create_count_view(spark, database)
     return storage.read_table(spark, "trackpoints", database)
 

@@ -66,14 +66,15 @@ def read_trajectories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skipped_files(spark: SparkSession, root: str) -> DataFrame:
-    """Trajectory files skipped for holding too many lines."""
-    d = _data(spark, root)
-    return ingest.skipped_files(d.landing.user_dirs, d.landing.plt_files)
+    """Trajectory files skipped for holding too many lines (from the stored
+    load of this input)."""
+    return _loaded(spark, root).skipped_files
 
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every label and point line the load rejects."""
-    return _data(spark, root).malformed_lines()
+    """Every label and point line the load rejects (from the stored load of
+    this input)."""
+    return _loaded(spark, root).malformed_lines
 
 
 def file_quality_report(spark: SparkSession, root: str) -> DataFrame:
