@@ -48,6 +48,8 @@ def test_catchup_cursor_lags_at_file_start(spark):
 
 
 def _random_case(seed, users=3, acts_per_user=12, files=8, pts_per_file=25, shuffle=0.2):
+    """Random made-up labels (some inverted, one repeated) and files (some
+    out of time order) for brute-force comparisons."""
     rnd = random.Random(seed)
     acts, pts = [], []
     aid = 1

@@ -12,6 +12,7 @@ from trailspark.operators.sequence import fill_forward, running_aggregate, with_
 
 
 def _rows(seed, n=600):
+    """Random made-up rows with a hot key, equal times and hour edges."""
     rnd = random.Random(seed)
     base = dt.datetime(2009, 1, 1)
     rows = []
