@@ -66,3 +66,31 @@ def test_running_aggregate_equals_window(spark):
         got = running_aggregate(df, ["k"], order, F.col("v"), func, "x",
                                 inclusive=inclusive, bucket_unit="hour").select("seq", "x")
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_sorted_groups_arrive_whole_across_batches(spark):
+    from trailspark.operators.sequence import apply_sorted_groups
+
+    # Made-up rows: one large group, many small ones and NULL keys.
+    rows = [("big", i) for i in range(2500)] + [(f"g{i % 97}", i) for i in range(900)]
+    rows += [(None, i) for i in range(30)]
+    df = spark.createDataFrame(rows, "k string, v int")
+
+    def summarise(pdf):
+        import pandas as pd
+        vals = pdf["v"].tolist()
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(vals)],
+                             "ordered": [vals == sorted(vals)]})
+
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        got = apply_sorted_groups(df, ["k"], ["v"], summarise,
+                                  "k string, n long, ordered boolean", num_partitions=3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    counts = {r.k: r.n for r in got}
+    assert len(got) == len(counts) == 99
+    assert counts["big"] == 2500 and counts[None] == 30
+    assert all(counts[f"g{i}"] == len(range(i, 900, 97)) for i in range(97))
+    assert all(r.ordered for r in got)
