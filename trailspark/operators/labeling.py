@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailspark.functions.timecalc import epoch_seconds
 from trailspark.operators.sequence import apply_sorted_groups, running_aggregate
 from trailspark.session import ship_with_tasks
 
@@ -99,6 +100,29 @@ def _closed_pieces(activities: DataFrame) -> DataFrame:
         "line_no", "transportation_mode", "start_date_time", "end_date_time", "prev_end")
 
 
+def _hour(ts) -> F.Column:
+    """Whole hours since 1970-01-01 00:00 of a zone-less timestamp."""
+    return F.floor(epoch_seconds(ts) / 3600).cast("long")
+
+
+def _global_closed_pieces(activities: DataFrame) -> DataFrame:
+    """All users' closed intervals cut into globally disjoint pieces in the
+    order ``(start, user_id, line_no)``, exploded by hour. The pieces never
+    overlap, so their hour rows are bounded by the number of pieces plus the
+    hours of the time range, and a probe meets at most one piece."""
+    acts = activities.where(F.col("start_date_time") <= F.col("end_date_time")).select(
+        "user_id", "line_no", "transportation_mode", "start_date_time", "end_date_time")
+    acts = running_aggregate(
+        acts, [], [F.asc("start_date_time"), F.asc("user_id"), F.asc("line_no")],
+        F.col("end_date_time"), "max", "prev_end", inclusive=False, time_col="start_date_time")
+    acts = acts.where(F.col("prev_end").isNull() | (F.col("prev_end") < F.col("end_date_time")))
+    first = _hour(F.greatest("start_date_time", F.coalesce("prev_end", "start_date_time")))
+    return acts.select(
+        F.explode(F.sequence(first, _hour(F.col("end_date_time")))).alias("hour"),
+        "user_id", "line_no", "transportation_mode", "start_date_time", "end_date_time",
+        "prev_end")
+
+
 def activity_at(probes: DataFrame, activities: DataFrame, match_user: bool = True) -> DataFrame:
     """For each probe ``(probe_id, user_dir, probe_time)`` the activity with
     ``start <= probe_time <= end`` of that user (any user when ``user_dir``
@@ -106,31 +130,30 @@ def activity_at(probes: DataFrame, activities: DataFrame, match_user: bool = Tru
     earliest start, then lowest user id, then lowest line.
 
     Returns ``probe_id, activity_user_id, activity_line_no,
-    transportation_mode``, NULLs when nothing matches. Within a user at most
-    one piece contains the probe, so a probe meets at most one candidate per
-    user."""
-    pieces = _closed_pieces(activities)
+    transportation_mode``, NULLs when nothing matches. Probes of a user meet
+    that user's disjoint pieces (joined on user and day); probes of any user
+    meet the globally disjoint pieces (joined on the hour). Either way a
+    probe has at most one candidate, so no ranking is needed.
+    """
     user = F.col("user_dir") if match_user else F.lit(None).cast("string")
-    pr = probes.select("probe_id", user.alias("user_dir"), "probe_time",
-                       F.to_date("probe_time").alias("_day"))
-    inside = ((pieces["start_date_time"] <= pr["probe_time"])
-              & (pr["probe_time"] <= pieces["end_date_time"])
-              & (pieces["prev_end"].isNull() | (pr["probe_time"] > pieces["prev_end"])))
-    mine = pr.where(F.col("user_dir").isNotNull())
-    anyone = pr.where(F.col("user_dir").isNull())
-    c1 = mine.join(pieces, (mine["user_dir"] == pieces["user_id"])
-                   & (mine["_day"] == pieces["day"]) & inside, "inner")
-    c2 = anyone.join(pieces, (anyone["_day"] == pieces["day"]) & inside, "inner")
-    cand_cols = [F.col("probe_id"),
-                 F.struct(F.col("start_date_time").alias("s"), F.col("user_id").alias("u"),
-                          F.col("line_no").alias("l"),
-                          F.col("transportation_mode").alias("m")).alias("c")]
-    cands = c1.select(*cand_cols).unionByName(c2.select(*cand_cols))
-    best = cands.groupBy("probe_id").agg(F.min("c").alias("c"))
-    out = probes.select("probe_id").join(best, "probe_id", "left")
-    return out.select("probe_id", F.col("c.u").alias("activity_user_id"),
-                      F.col("c.l").alias("activity_line_no"),
-                      F.col("c.m").alias("transportation_mode"))
+    pr = probes.select("probe_id", user.alias("user_dir"), "probe_time")
+
+    def inside(pieces):
+        return ((pieces["start_date_time"] <= F.col("probe_time"))
+                & (F.col("probe_time") <= pieces["end_date_time"])
+                & (pieces["prev_end"].isNull() | (F.col("probe_time") > pieces["prev_end"])))
+
+    own = _closed_pieces(activities)
+    mine = pr.where(F.col("user_dir").isNotNull()).withColumn("_day", F.to_date("probe_time"))
+    c1 = mine.join(own, (mine["user_dir"] == own["user_id"]) & (mine["_day"] == own["day"])
+                   & inside(own), "inner")
+    every = _global_closed_pieces(activities)
+    anyone = pr.where(F.col("user_dir").isNull()).withColumn("_hour", _hour(F.col("probe_time")))
+    c2 = anyone.join(every, (anyone["_hour"] == every["hour"]) & inside(every), "inner")
+    cols = [F.col("probe_id"), F.col("user_id").alias("activity_user_id"),
+            F.col("line_no").alias("activity_line_no"), "transportation_mode"]
+    found = c1.select(*cols).unionByName(c2.select(*cols))
+    return probes.select("probe_id").join(found, "probe_id", "left")
 
 
 # ------------------------------------------------------ catch-up cursor
