@@ -1,8 +1,8 @@
 """Find and remove benchmark passages in training documents.
 
 Every run of ten benchmark words is hashed into a table that is broadcast.
-Documents are scanned window by window against it, and each hit is confirmed
-by comparing the words themselves. A benchmark text of fewer than ten words is
+Documents are scanned against it, at the windows that hold a run's rarest word
+in its place, and each hit is confirmed by comparing the words themselves. A benchmark text of fewer than ten words is
 one window of its own length.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
@@ -18,6 +18,7 @@ from trailspark.llm.url_filter import LOWER, UPPER
 from trailspark.session import scratch_path
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAP_CHARS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 #: Windows that one broadcast holds; a larger benchmark is scanned in blocks.
 MOST_WINDOWS = 1_000_000
 
@@ -27,62 +28,54 @@ def words_of(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     ascii_only = F.octet_length(text) == F.char_length(text)
     lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.filter(F.split(lowered, GAP), lambda w: w != "")
+    inner = F.btrim(lowered, F.lit(GAP_CHARS))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, GAP))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = 10, item_id: str = "item_id",
                       text: str = "text") -> DataFrame:
-    """``(hash, length, body, items)``: each distinct window once, with the ids
-    of the items that hold it (a null id counts as an empty string)."""
+    """``(hash, length, body, anchor, place, items)``: each distinct window
+    once, with the ids of the items that hold it (a null id counts as an empty
+    string). ``anchor`` is the hash of the window's rarest word in the
+    benchmark, the longest of several, and ``place`` where it stands."""
     words = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
                              words_of(F.col(text)).alias("words")).filter(F.size("words") > 0)
+    spots = words.select("item", "words", F.posexplode("words").alias("spot", "word"))
+    common = spots.groupBy("word").agg(F.count("*").alias("seen"))
     length = F.least(F.lit(size), F.size("words"))
     cut = (words.withColumn("length", length)
            .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
-           .withColumn("window", F.slice("words", F.col("at"), F.col("length"))))
-    return (cut.groupBy(F.xxhash64("window").alias("hash"), "length", F.array_join("window", " ").alias("body"))
-            .agg(F.collect_set("item").alias("items")))
-
-
-def _window_hashes(words: Column, lengths: list[int]) -> Column:
-    """Hashes of all windows of each length in turn. The words are bound as a
-    lambda's argument, else the optimiser would split the text once a window."""
-
-    def hashes(bound: Column) -> Column:
-        return F.concat(*[F.when(F.size(bound) >= n, F.transform(
-            F.sequence(F.lit(1), F.size(bound) - n + 1), lambda i: F.xxhash64(F.slice(bound, i, n)))).otherwise(
-            F.array().cast("array<bigint>")) for n in lengths])
-
-    return F.transform(F.array(words), hashes)[0]
+           .withColumn("window", F.slice("words", F.col("at"), F.col("length")))
+           .groupBy(F.xxhash64("window").alias("hash"), "length", "window")
+           .agg(F.collect_set("item").alias("items")))
+    anchors = (cut.select("hash", "window", F.posexplode("window").alias("place", "word")).join(common, "word")
+               .groupBy("hash", "window").agg(F.min(F.struct(
+                   "seen", (-F.length("word")).alias("short"), F.xxhash64("word").alias("anchor"), "place")).alias("at")))
+    return cut.join(anchors, ["hash", "window"]).select(
+        "hash", "length", F.array_join("window", " ").alias("body"), "at.anchor", "at.place", "items")
 
 
 def find_hits(docs: DataFrame, windows: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, text_hash, start, length, items)`` per occurrence of a
-    window; ``start`` counts words from 0. ``windows`` is read several times,
-    so pass a stored table."""
-    lengths, total = [], 0
-    for r in windows.groupBy("length").count().orderBy("length").collect():  # as many as a window has words
-        lengths.append(r["length"])
-        total += r["count"]
-    if not lengths:
-        return docs.select(doc_id).limit(0).selectExpr(
-            f"`{doc_id}` as doc_id", "0L as text_hash", "0 as start", "0 as length", "array('') as items")
-    scanned = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                          words_of(F.col(text)).alias("words"))
-    before, skipped = F.lit(0), []
-    for n in lengths:
-        skipped.append(F.when(F.col("length") == n, before))
-        before = before + F.greatest(F.lit(0), F.size("words") - n + 1)
-    start = F.col("at") - F.coalesce(*skipped)
-    seen = scanned.withColumn("hashes", _window_hashes(F.col("words"), lengths)).select(
-        "doc_id", "text_hash", "words", F.posexplode("hashes").alias("at", "seen"))
-    blocks = -(-total // MOST_WINDOWS)
+    window; ``start`` counts words from 0.
+
+    Only windows around an anchor word are hashed and looked up, and the words
+    of those whose hash is known are compared. ``windows`` is read several
+    times, so pass a stored table."""
+    seen = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                       words_of(F.col(text)).alias("words"))
+    seen = seen.select("doc_id", "text_hash", "words", F.posexplode(
+        F.transform("words", lambda w: F.xxhash64(w))).alias("at", "word"))
+    start = F.col("at") - F.col("place")
+    window = F.slice("words", start + 1, F.col("length"))
+    inside = (start >= 0) & (start + F.col("length") <= F.size("words"))
+    same = F.when(inside, (F.xxhash64(window) == F.col("hash")) & (F.array_join(window, " ") == F.col("body")))
+    blocks = max(1, -(-windows.count() // MOST_WINDOWS))
     found = None
     for block in range(blocks):
         part = F.broadcast(windows.filter(F.pmod("hash", F.lit(blocks)) == block))
-        same = F.array_join(F.slice("words", start + 1, F.col("length")), " ") == F.col("body")
-        hits = (seen.join(part, F.col("seen") == F.col("hash")).filter((start >= 0) & same)
-                .select("doc_id", "text_hash", start.alias("start"), "length", "items"))
+        hits = seen.join(part, (F.col("word") == F.col("anchor")) & same).select(
+            "doc_id", "text_hash", start.alias("start"), "length", "items")
         found = hits if found is None else found.unionByName(hits)
     return found
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.llm.samples import labelled_sample, to_arrow
-from trailspark.llm.words import row_slices, utf8
+from trailspark.llm.words import WordHasher, row_slices, utf8
 from trailspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,13 +37,17 @@ def _kinds() -> np.ndarray:
 
 
 _KINDS = _kinds()
+_HASHER = WordHasher()
+WIDTH = (1 << BITS) + 4
 
 
 def style_features(column: pa.Array) -> np.ndarray:
     """How a text is written, not what it says: the square roots of the shares
-    of hashed runs of two and three byte classes, and the text's length."""
+    of hashed runs of two and three byte classes, of words that repeat the one
+    before and of words seen before in the text, and the text's length."""
     data, offsets = utf8(column)
-    out = np.zeros((len(column), (1 << BITS) + 2), np.float32)
+    out = np.zeros((len(column), WIDTH), np.float32)
+    words, firsts = _HASHER(column)
     for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
         kinds = _KINDS[data[start:end]]
         pairs = kinds[:-1] << 8 | kinds[1:]
@@ -51,6 +55,10 @@ def style_features(column: pa.Array) -> np.ndarray:
         grams = np.concatenate([pairs, triples]) * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)
         if len(grams):
             out[row, :1 << BITS] = np.sqrt(np.bincount(grams, minlength=1 << BITS) / len(grams))
+        own = words[firsts[row]:firsts[row + 1]]
+        if len(own):
+            out[row, -4] = np.sqrt((own[1:] == own[:-1]).mean()) if len(own) > 1 else 0
+            out[row, -3] = np.sqrt(1 - len(np.unique(own)) / len(own))
         out[row, -2] = np.log1p(end - start) / 10
     out[:, -1] = 1
     return out
@@ -101,8 +109,7 @@ def _featured(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     ["label", "features"])
 
     table = to_arrow(rows.select("text", F.col("label").cast("int")).mapInArrow(compute, "label int, features binary"))
-    width = (1 << BITS) + 2
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16).reshape(-1, width)
+    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16).reshape(-1, WIDTH)
     return features.astype(np.float32), table["label"].to_numpy()
 
 
@@ -116,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
         F.xxhash64("_id"), "_id").limit(unlabelled)
     positive = features[marks == 1]
     if not len(positive):
-        return QualityModel(np.zeros((1 << BITS) + 2, np.float32), 0.5)
+        return QualityModel(np.zeros(WIDTH, np.float32), 0.5)
     prior = float(np.clip((marks == 1).mean(), 0.01, 0.99))
     return QualityModel(fit(positive, _featured(web.select("text", "label"))[0], prior), prior)
 

@@ -54,9 +54,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of text columns; keeps its lookup tables between calls."""
+    """Hashes the words of text columns, or with ``stem`` only that many of
+    each word's first bytes; keeps its lookup tables between calls."""
 
-    def __init__(self):
+    def __init__(self, stem: int | None = None):
+        self.stem = stem
         self.is_word, self.codes = _tables()
         self.up, self.down = _powers(_BASE, SEGMENT), _powers(_INVERSE, SEGMENT)
 
@@ -95,6 +97,8 @@ class WordHasher:
         first[breaks] = word[breaks]
         last[breaks - 1] = word[breaks - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+        if self.stem:
+            ends = np.minimum(ends, starts + self.stem - 1)
         terms = self.codes[data]
         terms *= self.up[:len(data)]
         sums = np.cumsum(terms, dtype=np.uint64)
