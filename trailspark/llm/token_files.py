@@ -56,6 +56,9 @@ class Encoder:
         probe = self.tokenizer.encode(" a  b\n ", add_special_tokens=False).ids
         self.by_word = probe == self._ids("a") + self._ids("b")
         self.lower = self._ids("AZ") == self._ids("az")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -85,12 +88,26 @@ class Encoder:
         for mark in (b",", b"."):
             if mark not in known:
                 known[mark] = np.array(self._ids(mark.decode()), "<u4").tobytes()
-        bare = sorted((new - tails | {w[:-1] for w in tails}) - known.keys())
-        for at in range(0, len(bare), 5000):
-            words = [w.decode() for w in bare[at:at + 5000]]
-            for word, done in zip(bare[at:at + 5000], self.tokenizer.encode_batch_fast(
-                    words, add_special_tokens=False)):
-                known[word] = np.array(done.ids, "<u4").tobytes()
+        bare = [w.decode() for w in new - tails | {w[:-1] for w in tails} if w not in known]
+        # Words of letters alone go through together: one ends where a token
+        # that ends words does. Others are encoded one by one.
+        rest = [w for w in bare if not w.isalpha()]
+        plain = [w for w in bare if w.isalpha()]
+        for at in range(0, len(plain), 1000):
+            words = plain[at:at + 1000]
+            ids = np.array(self._ids(" ".join(words)), "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) != len(words):
+                rest += words
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                known[word.encode()] = data[start:end]
+                start = end
+        for at in range(0, len(rest), 5000):
+            words = rest[at:at + 5000]
+            for word, done in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                known[word.encode()] = np.array(done.ids, "<u4").tobytes()
         for w in tails:
             known[w] = known[w[:-1]] + known[w[-1:]]
 
