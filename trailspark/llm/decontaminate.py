@@ -18,6 +18,7 @@ from trailspark.llm.url_filter import LOWER, UPPER
 from trailspark.session import scratch_path
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+CASED_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # in a text that still has upper case
 GAP_CHARS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 #: Windows that one broadcast holds; a larger benchmark is scanned in blocks.
 MOST_WINDOWS = 1_000_000
@@ -131,10 +132,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
     if remove == "documents":
         return docs.join(found, same, "left_anti")
-    word = GAP.replace("[", "[^").removesuffix("+")
-    pieces = F.regexp_extract_all(F.col(text), F.lit(f"{word}+{GAP.replace('+', '*')}"), F.lit(0))
+    pieces = F.regexp_extract_all(F.col(text), F.lit(f"[^{CASED_GAP}]+[{CASED_GAP}]*"), F.lit(0))
     kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (s["start"] <= i) & (i < s["end"])))
-    cut = F.concat(F.regexp_extract(text, f"^{GAP.replace('+', '*')}", 0), F.array_join(kept, ""))
+    cut = F.concat(F.regexp_extract(text, f"^[{CASED_GAP}]*", 0), F.array_join(kept, ""))
     columns = [F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut).alias(text) if c == text else F.col(c)
                for c in docs.columns]
     return docs.join(found, same, "left").select(*columns)
