@@ -7,6 +7,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from landing import label_line, plt_line, plt_text, write_landing
 from trailspark.operators import activities as act
 from trailspark.operators import movement, quality
@@ -130,3 +132,13 @@ def test_activity_summaries(spark):
     empty = a.where("false")
     assert act.compare_top_years(empty).count() == 0
     assert act.avg_activities_per_user(empty).first().avg_activities is None
+
+
+def test_sparse_cells_count_their_users_closely(spark):
+    points = spark.range(200_000).select(
+        (F.floor(F.col("id") / 10) % 200 / 100 + 0.005).alias("lat"),
+        (F.floor(F.col("id") / 2000) / 100 + 0.005).alias("lon"),
+        F.concat(F.lit("u"), F.xxhash64("id").cast("string")).alias("user_id"))
+    cells = movement.approx_distinct_users_per_cell(points)
+    assert cells.count() == 20_000
+    assert cells.filter("abs(user_count_estimate - 10) > 0.5 or point_count <> 10").count() == 0

@@ -7,6 +7,8 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from trailspark.operators import places
 
 SCHEMA = ("user_id string, source_file string, line_no int, date_time timestamp_ntz, "
@@ -108,3 +110,14 @@ def test_place_clusters_merge_touching_dense_cells(spark):
                                       "points long, lat double, lon double")
     got = sorted((r.cells, r.stays, r.users) for r in places.place_clusters(df).collect())
     assert got == [(1, 2, 1), (2, 4, 3)]
+
+
+def test_long_chain_of_cells_is_one_place(spark):
+    step = 200 / (places._R_M * 3.141592653589793 / 180.0)
+    rows = spark.range(1000).select(
+        F.explode(F.array(F.lit("a"), F.lit("b"))).alias("user_id"),
+        F.lit("2008-01-01 00:00:00").cast("timestamp_ntz").alias("arrive"),
+        F.lit("2008-01-01 01:00:00").cast("timestamp_ntz").alias("leave"),
+        F.lit(-step / 2).alias("lat"), ((F.col("id") - 499.5) * step).alias("lon"))
+    got = places.place_clusters(rows).collect()
+    assert [(r.place_id, r.cells, r.stays, r.users) for r in got] == [("-1:-500", 1000, 2000, 2)]

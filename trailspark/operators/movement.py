@@ -334,11 +334,15 @@ def grid_density(trackpoints: DataFrame, cells_per_degree: int = 100) -> DataFra
 
 
 def approx_distinct_users_per_cell(trackpoints: DataFrame, cells_per_degree: int = 100,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per grid cell with a HyperLogLog++ sketch
-    (relative standard deviation ``rsd``); point counts are exact."""
+                                   log2_registers: int = 14) -> DataFrame:
+    """Approximate distinct users per grid cell; point counts are exact.
+
+    Each cell keeps a HyperLogLog sketch that lists its users while they are
+    few, so sparse cells are exact, and errs by under 1% (one standard
+    deviation) beyond."""
     return trackpoints.groupBy(
         grid_cell(F.col("lat"), cells_per_degree).alias("cell_lat"),
         grid_cell(F.col("lon"), cells_per_degree).alias("cell_lon")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("user_count_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_registers)).cast("double")
+        .alias("user_count_estimate"),
         F.count(F.lit(1)).alias("point_count"))

@@ -23,14 +23,15 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
+from trailspark.operators.graph import connected_components
 from trailspark.operators.movement import POINT_ORDER, point_order
 from trailspark.operators.sequence import apply_sorted_groups, fill_forward, with_previous
-from trailspark.session import checkpoint_root, ship_with_tasks
+from trailspark.session import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -137,40 +138,40 @@ def place_clusters(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2)
 
     Stays are binned into square cells of about ``cell_m`` metres; a cell
     with at least ``min_stays`` stays is dense. Dense cells touching each
-    other (8-neighbourhood) are merged by repeated minimum-label propagation
-    until no label changes. Returns one row per place: ``place_id`` (the
-    smallest member cell), ``cells, stays, users, lat, lon, first_arrive,
-    last_leave``. Label tables are checkpointed every round to keep lineage
-    short.
+    other (8-neighbourhood) are merged into one place. Returns one row per
+    place: ``place_id`` (the smallest member cell), ``cells, stays, users,
+    lat, lon, first_arrive, last_leave``. The stays are computed once and
+    stored, however far a place extends.
     """
-    checkpoint_root(stays.sparkSession)
+    spark = stays.sparkSession
     deg = cell_m / (_R_M * math.pi / 180.0)
-    binned = stays.select(
+    path = scratch_path(spark, "stays")
+    stays.select(
         "user_id", "arrive", "leave", "lat", "lon",
         F.floor(F.col("lat") / deg).cast("long").alias("cy"),
-        F.floor(F.col("lon") / deg).cast("long").alias("cx"))
+        F.floor(F.col("lon") / deg).cast("long").alias("cx")).write.parquet(path)
+    binned = spark.read.parquet(path)
     cells = binned.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_stays).select("cy", "cx")
-    cells = cells.withColumn("cell", F.struct("cy", "cx"))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) != (0, 0)])
-    nb = cells.select("cell", "cy", "cx", F.explode(offsets).alias("o")).select(
-        "cell", (F.col("cy") + F.col("o.dy")).alias("ny"), (F.col("cx") + F.col("o.dx")).alias("nx"))
-    edges = nb.join(cells.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"),
-                                 F.col("cell").alias("other")), ["ny", "nx"]).select("cell", "other")
-    labels = cells.select("cell", F.col("cell").alias("label")).checkpoint()
-    while True:
-        incoming = edges.join(labels.withColumnRenamed("cell", "other"), "other") \
-            .groupBy("cell").agg(F.min("label").alias("nl"))
-        updated = labels.join(incoming, "cell", "left").select(
-            "cell", F.least("label", F.coalesce("nl", "label")).alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "cell") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    member = binned.join(labels.select(F.col("cell.cy").alias("cy"), F.col("cell.cx").alias("cx"),
-                                       "label"), ["cy", "cx"])
+
+    def number(cy: Column, cx: Column) -> Column:
+        """A cell as one number, in the order of (cy, cx)."""
+        return F.shiftleft(cy, 32) + cx + (1 << 31)
+
+    # Half of a cell's neighbours; the others have this cell among theirs.
+    ahead = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                      for dy, dx in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    nb = cells.select("cy", "cx", F.explode(ahead).alias("o")).select(
+        number(F.col("cy"), F.col("cx")).alias("src"),
+        (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"))
+    edges = nb.join(cells, ["cy", "cx"]).select("src", number(F.col("cy"), F.col("cx")).alias("dst"))
+    merged = connected_components(edges)
+    labels = cells.withColumn("node", number(F.col("cy"), F.col("cx"))).join(merged, "node", "left").select(
+        "cy", "cx", F.coalesce("component", "node").alias("code"))
+    labels = labels.select("cy", "cx", F.struct(
+        F.shiftright("code", 32).alias("cy"),
+        (F.col("code").bitwiseAND((1 << 32) - 1) - (1 << 31)).alias("cx")).alias("label"))
+    member = binned.join(labels, ["cy", "cx"])
     places = member.groupBy("label").agg(
         F.countDistinct("cy", "cx").alias("cells"), F.count(F.lit(1)).alias("stays"),
         F.countDistinct("user_id").alias("users"), F.avg("lat").alias("lat"),
