@@ -100,8 +100,7 @@ class CentroidModel:
 
 def train(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str = "text", per_language: int = 6,
           sample: int = SAMPLE, slack: float = 0.3) -> CentroidModel | None:
-    """Learn from documents with a non-null ``lang``, at most ``sample`` in
-    all. A centroid accepts texts down to ``slack`` times the cosine of its
+    """Learn from documents with a non-null ``lang``, about ``sample`` in all. A centroid accepts texts down to ``slack`` times the cosine of its
     furthest hundredth. None where nothing is labelled."""
     names = sorted(r[0] for r in docs.filter(F.col(lang).isNotNull()).select(lang).distinct().collect())
     if not names:

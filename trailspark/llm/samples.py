@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,12 +20,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, d
 
 
 def sample_per_class(docs: DataFrame, label: str, size: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(text, label)`` of at most ``size`` documents of each non-null value
-    of the column ``label``."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("_id"), "_id")
-    rows = docs.filter(F.col(label).isNotNull()).select(
-        F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.col(label).alias("label"))
-    return rows.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= size).select("text", "label")
+    """``(text, label)`` of about ``size`` documents of each non-null value of
+    the column ``label``, or all where there are fewer. A document is in by the
+    hash of its id and its class's share, so none is compared with others and
+    no class is gathered anywhere."""
+    rows = docs.filter(F.col(label).isNotNull())
+    shares = [F.lit(x) for r in rows.groupBy(label).count().collect() for x in (r[0], size / r["count"])]
+    if not shares:
+        return rows.select(F.col(text).alias("text"), F.col(label).alias("label"))
+    place = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return rows.filter(place < F.create_map(*shares)[F.col(label)]).select(
+        F.col(text).alias("text"), F.col(label).alias("label"))
 
 
 def to_arrow(df: DataFrame) -> pa.Table:
