@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.llm.samples import labelled_sample, to_arrow
+from trailspark.llm.samples import labelled_sample, sample, to_arrow
 from trailspark.llm.words import WordHasher, row_slices, utf8
 from trailspark.session import ship_with_tasks
 
@@ -119,13 +119,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
     the share of good ones among the labelled sample; only the good ones'
     texts are trusted further. Without any positive every text scores 0.5."""
     features, marks = _featured(labelled_sample(docs, labels, label, labelled, doc_id, text))
-    web = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.lit(0).alias("label")).orderBy(
-        F.xxhash64("_id"), "_id").limit(unlabelled)
+    web = sample(docs, unlabelled, doc_id).select(F.col(text).alias("text"), F.lit(0).alias("label"))
     positive = features[marks == 1]
     if not len(positive):
         return QualityModel(np.zeros(WIDTH, np.float32), 0.5)
     prior = float(np.clip((marks == 1).mean(), 0.01, 0.99))
-    return QualityModel(fit(positive, _featured(web.select("text", "label"))[0], prior), prior)
+    return QualityModel(fit(positive, _featured(web)[0], prior), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -117,7 +117,7 @@ def _calibrate(surprise: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tup
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text",
-          sample: int = SAMPLE, prior: float = 0.1) -> ToxicityModel:
+          size: int = SAMPLE, prior: float = 0.1) -> ToxicityModel:
     """Learn word scores from ``labels(doc_id, <label>)``, 1 for toxic. A word
     counts once per document. ``prior`` is the Dirichlet prior's weight as a
     share of all counts. Words tell nothing unless their log-odds lie so many
@@ -136,7 +136,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
         yield pa.record_batch([pa.array(seen.astype(np.int32)), *map(pa.array, totals[:, seen])],
                               ["bucket", "clean", "toxic"])
 
-    rows = labelled_sample(docs, labels, label, sample, doc_id, text)
+    rows = labelled_sample(docs, labels, label, size, doc_id, text)
     counts = to_arrow(rows.mapInArrow(count, "bucket int, clean bigint, toxic bigint").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     clean, toxic = counts["clean"].to_numpy().astype(float), counts["toxic"].to_numpy().astype(float)
