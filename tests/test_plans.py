@@ -18,7 +18,7 @@ PER_KEY_JOBS = ["segment_distances", "time_gaps", "altitude_steps", "speed_outli
                 "trip_segments", "next_points", "label_coverage", "grid_density",
                 "users_near", "distance_per_user_mode", "activity_stats", "daily_user_summary",
                 "overlapping_labels", "activity_at", "spot_visitors", "time_gaps_timeline"]
-BUCKET_SUMMARY = re.compile(r"(Hash|Sort|ObjectHash)Aggregate\(keys?=\[_(ra|seq|ff)_bucket#\d+\]")
+BUCKET_SUMMARY = re.compile(r"(Hash|Sort|ObjectHash)Aggregate\(keys?=\[_(ra_bucket|seq_bucket|seq_hour|ff_bucket)#\d+\]")
 
 
 def _plan(df) -> str:

@@ -5,7 +5,7 @@ point is within ``dist_m`` of the first, for at least ``min_minutes``). The
 rule is sequential per user, but it cannot carry across two consecutive
 points more than ``2 * dist_m`` apart (no point can be within ``dist_m`` of
 both), so each user's time line is cut at such jumps and every piece is
-scanned independently, in parallel, by a vectorised pandas function.
+scanned independently, in parallel and in constant memory, however long it is.
 
 Places are found by grid density: stays are counted per cell, cells with
 enough stays are merged with their dense neighbours by iterative minimum
@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trailspark.operators.graph import connected_components
 from trailspark.operators.movement import POINT_ORDER, point_order
-from trailspark.operators.sequence import apply_sorted_groups, fill_forward, with_previous
+from trailspark.operators.sequence import (apply_sorted_groups, fill_forward, scan_sorted_groups,
+                                           with_previous)
 from trailspark.session import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,57 +56,74 @@ def _haversine_m(lat0, lon0, lat, lon):
     return 2 * _R_M * np.arcsin(np.minimum(1.0, np.sqrt(a)))
 
 
-def _stays_in_piece(pdf: pd.DataFrame, dist_m: float, min_minutes: float) -> pd.DataFrame:
-    """Greedy stay scan over one piece, in time order.
+class StayScan:
+    """Finds the stays of one piece, given its points block by block in time
+    order.
 
-    Point i can start a stay only if the first point at least ``min_minutes``
-    later, and the point half-way to it, both lie within ``dist_m`` of point
-    i; that exact test rejects almost every moving point at once, so the
-    sequential scan visits candidate starts only.
+    A stay is certain once it has lasted ``min_minutes``. From then on only
+    its sums are kept; before, the points of the last ``min_minutes`` are.
     """
-    pdf = pdf.sort_values(["date_time", "source_file", "line_no"], kind="stable")
-    lat = pdf["lat"].to_numpy(dtype="float64")
-    lon = pdf["lon"].to_numpy(dtype="float64")
-    t = pdf["date_time"].to_numpy(dtype="datetime64[us]").astype("int64")
-    n = len(lat)
-    min_us = int(min_minutes * 60e6)
-    reach = np.searchsorted(t, t + min_us, side="left")
-    idx = np.arange(n)
-    cand = reach < n
-    far = np.minimum(reach, n - 1)
-    mid = (idx + far) // 2
-    cand &= _haversine_m(lat, lon, lat[far], lon[far]) <= dist_m
-    cand &= _haversine_m(lat, lon, lat[mid], lon[mid]) <= dist_m
-    starts = np.nonzero(cand)[0]
-    rows = []
-    i = 0
-    while True:
-        k = np.searchsorted(starts, i)
-        if k == len(starts):
-            break
-        i = int(starts[k])
-        # j: last index such that points i..j all lie within dist_m of point i.
-        j = i
+
+    def __init__(self, dist_m: float, min_minutes: float):
+        self.dist_m, self.min_us = dist_m, int(min_minutes * 60e6)
+        self.user = self.stay = None
+        self.held = np.empty((3, 0))  # time, latitude, longitude
+
+    def _first_beyond(self, lat0, lon0, lat, lon, i: int, stop: int) -> int:
+        """The first of the points ``i`` to ``stop`` that is too far from a place."""
         step = 64
-        while j + 1 < n:
-            hi = min(n, j + 1 + step)
-            d = _haversine_m(lat[i], lon[i], lat[j + 1:hi], lon[j + 1:hi])
-            beyond = np.nonzero(d > dist_m)[0]
+        while i < stop:
+            end = min(stop, i + step)
+            beyond = np.nonzero(_haversine_m(lat0, lon0, lat[i:end], lon[i:end]) > self.dist_m)[0]
             if beyond.size:
-                j = j + int(beyond[0])
+                return i + int(beyond[0])
+            i, step = end, step * 2
+        return stop
+
+    def __call__(self, block: pd.DataFrame | None) -> list[tuple]:
+        new = np.empty((3, 0))
+        if block is not None:
+            self.user = block["user_id"].iat[0]
+            # Microseconds since 1970 stay exact in a double until the year 2255.
+            new = np.stack([block["date_time"].to_numpy("datetime64[us]").astype("int64").astype("float64"),
+                            block["lat"].to_numpy("float64"), block["lon"].to_numpy("float64")])
+        t, lat, lon = points = np.concatenate([self.held, new], axis=1)
+        n = len(t)
+        # Point i can start a stay only if the first point at least min_minutes
+        # later and the point half-way to it lie within reach: this rejects
+        # almost every moving point at once.
+        reach = np.searchsorted(t, t + self.min_us, side="left")
+        decided = int(np.searchsorted(reach, n, side="left"))
+        i = np.arange(decided)
+        far = reach[:decided]
+        may = _haversine_m(lat[i], lon[i], lat[far], lon[far]) <= self.dist_m
+        may &= _haversine_m(lat[i], lon[i], lat[(i + far) // 2], lon[(i + far) // 2]) <= self.dist_m
+        starts = np.nonzero(may)[0]
+        out, i = [], 0
+        while True:
+            if self.stay is None:
+                k = np.searchsorted(starts, i)
+                if k == len(starts):
+                    i = max(i, decided)
+                    break
+                i = int(starts[k])
+                if self._first_beyond(lat[i], lon[i], lat, lon, i, reach[i] + 1) <= reach[i]:
+                    i += 1
+                    continue
+                self.stay = (t[i], lat[i], lon[i], t[i], 0, 0.0, 0.0)
+            arrive, lat0, lon0, leave, count, lats, lons = self.stay
+            end = self._first_beyond(lat0, lon0, lat, lon, i, n)
+            if end > i:
+                leave, count = t[end - 1], count + end - i
+                lats, lons = lats + lat[i:end].sum(), lons + lon[i:end].sum()
+            self.stay, i = (arrive, lat0, lon0, leave, count, lats, lons), end
+            if end == n and block is not None:
                 break
-            j = hi - 1
-            step *= 2
-        if t[j] - t[i] >= min_us:
-            rows.append((pdf["user_id"].iat[0], t[i], t[j], j - i + 1,
-                         float(lat[i:j + 1].mean()), float(lon[i:j + 1].mean())))
-            i = j + 1
-        else:
-            i += 1
-    out = pd.DataFrame(rows, columns=["user_id", "arrive", "leave", "points", "lat", "lon"])
-    out["arrive"] = pd.to_datetime(out["arrive"], unit="us")
-    out["leave"] = pd.to_datetime(out["leave"], unit="us")
-    return out
+            out.append((self.user, pd.Timestamp(int(arrive), unit="us"), pd.Timestamp(int(leave), unit="us"),
+                        count, lats / count, lons / count))
+            self.stay = None
+        self.held = points[:, i:].copy()
+        return out
 
 
 def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
@@ -124,11 +142,9 @@ def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
                      F.col("_piece.source_file").alias("_pf"),
                      F.col("_piece.line_no").alias("_pl"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _stays_in_piece(pdf, dist_m, min_minutes)
-
-    return apply_sorted_groups(pts, ["user_id", "_pt", "_pf", "_pl"],
-                               ["date_time", "source_file", "line_no"], run, STAY_SCHEMA)
+    return scan_sorted_groups(pts, ["user_id", "_pt", "_pf", "_pl"],
+                              ["date_time", "source_file", "line_no"],
+                              lambda: StayScan(dist_m, min_minutes), STAY_SCHEMA)
 
 
 # ----------------------------------------------------------- place clusters

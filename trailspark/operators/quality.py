@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.functions.geo import haversine_km
 from trailspark.functions.timecalc import whole_minutes_between
-from trailspark.operators.movement import POINT_ORDER, labelled, segments
+from trailspark.operators.movement import POINT_ORDER, labelled
 from trailspark.operators.sequence import with_previous
 
 GAP_COLUMNS = ["user_id", "source_file", "line_no", "activity_line_no", "date_time",
@@ -148,21 +149,23 @@ def activity_stats(activities: DataFrame, trackpoints: DataFrame,
     """Per activity: points, first and last point, kilometres, climb (known
     altitudes only, within the activity) and recording gaps."""
     keys = ["user_id", "activity_line_no"]
-    seg = segments(trackpoints).groupBy(*keys).agg(
+    pts = with_previous(labelled(trackpoints).select(*keys, *POINT_ORDER, "lat", "lon"),
+                        keys, POINT_ORDER, ["date_time", "lat", "lon"])
+    km = haversine_km(F.col("prev1_lat"), F.col("prev1_lon"), F.col("lat"), F.col("lon"))
+    gap = whole_minutes_between(F.col("prev1_date_time"), F.col("date_time"))
+    seg = pts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("point_count"), F.min("date_time").alias("first_point"),
-        F.max("date_time").alias("last_point"),
-        F.coalesce(F.sum("segment_km"), F.lit(0.0)).alias("distance_km"))
+        F.max("date_time").alias("last_point"), F.coalesce(F.sum(km), F.lit(0.0)).alias("distance_km"),
+        F.count_if(gap >= int(min_gap_minutes)).alias("gap_count"))
     alt = labelled(trackpoints).where(F.col("altitude") != -777).select(
         "user_id", "activity_line_no", "source_file", "line_no", "date_time", "altitude")
     alt = with_previous(alt, keys, POINT_ORDER, ["altitude"])
     climb = alt.groupBy(*keys).agg(F.sum(F.greatest(
         F.col("altitude") - F.col("prev1_altitude"), F.lit(0))).alias("altitude_gain"))
-    gaps = time_gaps(trackpoints, min_gap_minutes).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("gap_count"))
     acts = activities.select("user_id", F.col("line_no").alias("activity_line_no"),
                              F.lower("transportation_mode").alias("transportation_mode"),
                              "start_date_time", "end_date_time")
-    out = acts.join(seg, keys, "left").join(climb, keys, "left").join(gaps, keys, "left")
+    out = acts.join(seg, keys, "left").join(climb, keys, "left")
     return out.select(
         "user_id", F.col("activity_line_no").alias("line_no"), "transportation_mode",
         "start_date_time", "end_date_time",

@@ -4,10 +4,9 @@ A plain ``lag`` over ``Window.partitionBy(user)`` sends every point of a user
 to one task, and a lag over the whole table runs in a single task. Both fail
 when one key holds a large share of the rows. The helpers here split each
 key's time line into buckets (an hour of ``date_time`` by default), run the
-window per ``(key, bucket)``, and repair the first rows of every bucket from
-a small *edge* table holding the first row and the last ``n`` rows of each
-bucket. The edge table has at most ``n + 1`` rows per non-empty bucket, so
-its size depends on the time span of the data, not on the number of rows.
+window per ``(key, bucket)``, and repair the first row of every bucket from a
+small table with the last row of each bucket. That table's size depends on the
+time span of the data, not on the number of rows.
 
 The order must start with the time column the buckets are cut from, so that
 bucket order agrees with row order.
@@ -48,17 +47,26 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     empty for one order over the whole table; key values must not be NULL
     and the order columns must identify a row.
 
-    For ``n = 1`` the row before each bucket comes from a per-bucket
-    ``max(struct(order, values))`` aggregate over the input, which combines
-    map-side, so besides the window only one row per key, bucket and input
-    partition is shuffled.
+    The row before each bucket comes from a per-bucket ``max(struct(order,
+    values))`` aggregate over the input, which combines map-side, so besides
+    the window only one row per key, bucket and input partition is shuffled.
+    One order over the whole table uses minutes as buckets, which are linked
+    within each hour first and then from hour to hour.
     """
-    order, keys, values = list(order), list(keys), list(values)
+    out = _with_previous(df, list(keys), list(order), list(values), time_col, bucket_unit, descending)
+    for k in range(2, n + 1):  # the predecessor's predecessor
+        before = [f"prev{k - 1}_{v}" for v in values]
+        out = _with_previous(out, list(keys), list(order), before, time_col, bucket_unit, descending)
+        out = out.withColumnsRenamed({f"prev1_{b}": f"prev{k}_{v}" for b, v in zip(before, values)})
+    return out
+
+
+def _with_previous(df: DataFrame, keys: list, order: list, values: list, time_col: str,
+                   bucket_unit: str, descending: bool) -> DataFrame:
     sort = [F.desc(c) if descending else F.asc(c) for c in order]
-    if n > 1:
-        return _with_previous_edges(df, keys, sort, values, n, time_col, bucket_unit)
-    b = "_seq_bucket"
-    src = df.withColumn(b, _bucket(time_col, bucket_unit))
+    direction = F.desc if descending else F.asc
+    b, h = "_seq_bucket", "_seq_hour"
+    src = df.withColumn(b, _bucket(time_col, bucket_unit if keys else "minute"))
     wb = _pw(keys, [b]).orderBy(*sort)
     out = src.withColumn("_seq_rn", F.row_number().over(wb))
     for v in values:
@@ -67,8 +75,16 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     *[F.col(v).alias(f"v_{v}") for v in values])
     pick = F.min if descending else F.max
     per_bucket = src.groupBy(*keys, b).agg(pick(last).alias("_seq_last"))
-    wc = _pw(keys).orderBy(F.desc(b) if descending else F.asc(b))
-    carry = per_bucket.select(*keys, b, F.lag("_seq_last").over(wc).alias("_seq_carry"))
+    if keys:
+        carry = per_bucket.select(
+            *keys, b, F.lag("_seq_last").over(_pw(keys).orderBy(direction(b))).alias("_seq_carry"))
+    else:
+        minutes = per_bucket.withColumn(h, _bucket(b, "hour"))
+        hours = minutes.groupBy(h).agg(pick("_seq_last").alias("_seq_last")).select(
+            h, F.lag("_seq_last").over(_pw([]).orderBy(direction(h))).alias("_seq_outer"))
+        inner = F.lag("_seq_last").over(_pw([h]).orderBy(direction(b)))
+        carry = minutes.select(b, h, inner.alias("_seq_inner")).join(hours, h).select(
+            b, F.coalesce("_seq_inner", "_seq_outer").alias("_seq_carry"))
     joined = out.join(carry, [*keys, b], "left")
     for v in values:
         joined = joined.withColumn(
@@ -77,43 +93,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop(*[c for c in joined.columns if c.startswith("_seq_")])
 
 
-def _with_previous_edges(df: DataFrame, keys: list, sort: list, values: list, n: int,
-                         time_col: str, bucket_unit: str) -> DataFrame:
-    """``with_previous`` for several predecessors: each bucket's first rows are
-    repaired from an edge table of the first row and last ``n`` rows of every
-    bucket, ordered per key."""
-    b = "_seq_bucket"
-    wb = _pw(keys, [b]).orderBy(*sort)
-    out = df.withColumn(b, _bucket(time_col, bucket_unit))
-    out = out.withColumn("_seq_rn", F.row_number().over(wb))
-    out = out.withColumn("_seq_cnt", F.count(F.lit(1)).over(
-        wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    for k in range(1, n + 1):
-        for v in values:
-            out = out.withColumn(f"_seq_in{k}_{v}", F.lag(v, k).over(wb))
-
-    edges = out.where((F.col("_seq_rn") == 1) | (F.col("_seq_rn") > F.col("_seq_cnt") - n))
-    we = _pw(keys).orderBy(*sort)
-    firsts = edges.select(
-        *keys, b, "_seq_rn",
-        *[F.lag(v, k).over(we).alias(f"_seq_e{k}_{v}") for k in range(1, n + 1) for v in values]
-    ).where(F.col("_seq_rn") == 1).drop("_seq_rn")
-
-    joined = out.join(firsts, [*keys, b], "left")
-    rn = F.col("_seq_rn")
-    for k in range(1, n + 1):
-        for v in values:
-            from_edges = None
-            for r in range(1, k + 1):
-                src = F.col(f"_seq_e{k - r + 1}_{v}")
-                from_edges = (F.when(rn == r, src) if from_edges is None
-                              else from_edges.when(rn == r, src))
-            joined = joined.withColumn(
-                f"prev{k}_{v}", F.when(rn > k, F.col(f"_seq_in{k}_{v}")).otherwise(from_edges))
-    drop = [c for c in joined.columns if c.startswith("_seq_")]
-    return joined.drop(*drop)
-
-
 def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  marker: str, out_col: str, time_col: str = "date_time",
                  bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
@@ -187,6 +166,40 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     return sorted_df.mapInPandas(run, schema=schema)
 
 
+def scan_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], start,
+                       schema) -> DataFrame:
+    """Scan groups of any size in constant memory.
+
+    Rows are partitioned and sorted as in :func:`apply_sorted_groups`, but a
+    group is never gathered: ``start()`` gives a new scan for each group,
+    which is called with the group's rows block by block and at last with
+    None, and returns the result rows (tuples of ``schema``) known by then."""
+    keys, order = list(keys), list(order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+    names = schema.fieldNames()
+
+    def run(batches):
+        import pandas as pd
+
+        scan = current = None
+        for pdf in batches:
+            rows = []
+            for key, block in pdf.groupby(keys, sort=False, dropna=False):
+                key = [None if pd.isna(k) else k for k in key]
+                if scan is None or key != current:
+                    rows += scan(None) if scan else []
+                    scan, current = start(), key
+                rows += scan(block)
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+        rows = scan(None) if scan else []
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+    return sorted_df.mapInPandas(run, schema=schema)
+
+
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       value: Column, func: str, out_col: str, inclusive: bool = True,
                       time_col: str = "date_time", bucket_unit: str = "day") -> DataFrame:

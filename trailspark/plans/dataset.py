@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trailspark import schemas
 from trailspark.operators.labeling import label_trackpoints
-from trailspark.session import checkpoint_root, pin_utc
+from trailspark.session import pin_utc, store_root
 from trailspark.sources import ingest, storage
 from trailspark.sources.landing import Landing
 
@@ -29,9 +29,9 @@ def with_point_ids(points: DataFrame) -> DataFrame:
     return points.withColumn("id", F.monotonically_increasing_id() + 1)
 
 
-def trackpoint_table(labelled_points: DataFrame) -> DataFrame:
-    """Project labelled points onto the stored trackpoints layout."""
-    return with_point_ids(labelled_points).select(
+def stored_columns(points: DataFrame) -> DataFrame:
+    """Project labelled points with ids onto the stored trackpoints layout."""
+    return points.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRACKPOINTS.fields])
 
 
@@ -68,13 +68,7 @@ class Dataset:
     @cached_property
     def trackpoints(self) -> DataFrame:
         """Labelled points in the stored trackpoints layout."""
-        return trackpoint_table(label_trackpoints(self.points, self.activities))
-
-    def malformed_lines(self) -> DataFrame:
-        labels = ingest.malformed_label_lines(self.users, self.landing.label_lines)
-        points = ingest.malformed_point_lines(self.landing.user_dirs, self.landing.plt_files,
-                                              self.max_newlines)
-        return labels.unionByName(points)
+        return stored_columns(with_point_ids(label_trackpoints(self.points, self.activities)))
 
 
 @dataclass(frozen=True)
@@ -95,89 +89,103 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def landing_fingerprint(dataset: Dataset) -> str:
-    """Digest of the landing files (path, size, modification time) and the
-    load settings; it changes whenever the input or the rules change."""
-    spark = dataset.spark
-    parts = [f"newlines={dataset.max_newlines}", "layout=2"]
-    for name in ("user_dirs", "labeled_id_lines", "label_lines", "plt_files"):
-        fs, path = _fs(spark, f"{dataset.landing.root.rstrip('/')}/{name}.parquet")
-        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().toString()):
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+def _fingerprints(dataset: Dataset) -> tuple[str, str]:
+    """Digests of the trajectory tables' files and of the label tables' files
+    (path, size, modification time), those in nested folders included. Spark
+    lists and digests the files, in one job."""
+    root = dataset.landing.root.rstrip("/")
+    files = dataset.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{root}/{t}.parquet" for t in ("user_dirs", "plt_files", "labeled_id_lines", "label_lines")])
+    labels = F.col("path").rlike(r"/label(ed_id)?_lines[.]parquet(/|$)")
+    digests = [F.bit_xor(F.when(labels == of_labels, F.xxhash64(
+        F.lit(salt), "path", "length", F.col("modificationTime").cast("double"))))
+        for of_labels in (False, True) for salt in (1, 2)]
+    a, b, c, d = files.agg(*digests).first()
+    return tuple(hashlib.sha256(repr(part).encode()).hexdigest()[:16]
+                 for part in ((dataset.max_newlines, a, b), (c, d)))
+
+
+def _complete_load(fs, folder) -> str | None:
+    """A finished load under ``folder``, if there is one."""
+    if not fs.exists(folder):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
+    return next((n for n in names if n.startswith("labels-")), None)
+
+
+def _stored_load(dataset: Dataset) -> str:
+    """Folder of the stored load of ``dataset``, written if it is missing.
+
+    Loads are kept as ``<store>/files-<digest>/labels-<digest>``. When only
+    label tables changed, the points of an earlier load of the same
+    trajectory files are labelled anew and no text is parsed. Tables are
+    written to a fresh folder and renamed into place, so a reader only ever
+    sees a complete load; of two jobs that race, one removes its own copy.
+    """
+    spark, land = dataset.spark, dataset.landing
+    texts, labels = _fingerprints(dataset)
+    parent = f"{store_root(spark)}/files-{texts}"
+    base = f"{parent}/labels-{labels}"
+    fs, final = _fs(spark, base)
+    if fs.exists(final):
+        return base
+    earlier = _complete_load(fs, _fs(spark, parent)[1])
+    name = f"tmp-{uuid.uuid4().hex[:12]}"
+    tmp = f"{parent}/{name}"
+    dataset.users.write.parquet(f"{tmp}/users")
+    dataset.activities.write.parquet(f"{tmp}/activities")
+    acts = spark.read.schema(schemas.ACTIVITIES).parquet(f"{tmp}/activities")
+    if earlier:
+        old = _read_load(spark, f"{parent}/{earlier}")
+        points = old.trackpoints.drop("activity_id", "activity_line_no")
+        bad_points, skipped = old.malformed_lines.where(F.col("kind") == "points"), old.skipped_files
+    else:
+        parsed = ingest.parse_files(land.user_dirs, land.plt_files, f"{tmp}/parsed", dataset.max_newlines)
+        points, bad_points, skipped = with_point_ids(parsed.points), parsed.malformed_lines, parsed.skipped_files
+    skipped.write.parquet(f"{tmp}/skipped_files")
+    ingest.malformed_label_lines(dataset.users, land.label_lines).unionByName(bad_points) \
+        .write.parquet(f"{tmp}/malformed_lines")
+    # Ranges of user and time, so that a question about one user or period
+    # opens few files, and no user's points need fit one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (stored_columns(label_trackpoints(points, acts)).repartitionByRange(parts, "user_id", "date_time")
+     .sortWithinPartitions("user_id", "date_time").write.parquet(f"{tmp}/trackpoints"))
+    if not earlier:
+        fs.delete(_fs(spark, f"{tmp}/parsed")[1], True)
+    # Some file systems move a folder into an existing one of the target's name.
+    if fs.exists(final) or not fs.rename(_fs(spark, tmp)[1], final):
+        fs.delete(_fs(spark, tmp)[1], True)
+    elif fs.exists(_fs(spark, f"{base}/{name}")[1]):
+        fs.delete(_fs(spark, f"{base}/{name}")[1], True)
+    return base
+
+
+def _read_load(spark: SparkSession, base: str) -> Loaded:
+    return Loaded(**{name: spark.read.schema(schema).parquet(f"{base}/{name}")
+                     for name, schema in schemas.STORED.items()})
 
 
 def materialize(dataset: Dataset) -> Loaded:
-    """The load of ``dataset`` stored once under the shared checkpoint
-    folder and reused by every later job on the same input.
-
-    File text is parsed once: the classified lines are kept (spilling to
-    disk as needed) while both the labelled points and the quarantine of
-    malformed lines are written from them; the raw text is kept only for
-    malformed lines. The tables are written to a fresh folder and then
-    renamed into place, so a reader only ever sees a complete load; when two
-    jobs race, the first rename wins and the other job's copy is removed.
-    """
-    spark = dataset.spark
-    base = f"{checkpoint_root(spark)}/loads/{landing_fingerprint(dataset)}"
-    fs, final = _fs(spark, base)
-    if not fs.exists(final):
-        tmp = f"{base}.tmp-{uuid.uuid4().hex[:12]}"
-        land = dataset.landing
-        dataset.users.write.parquet(f"{tmp}/users")
-        dataset.activities.write.parquet(f"{tmp}/activities")
-        acts = spark.read.schema(schemas.ACTIVITIES).parquet(f"{tmp}/activities")
-        files = ingest.latest_uploads(land.user_dirs, land.plt_files, dataset.max_newlines)
-        files.where(F.col("skipped")).select("file_path", "user_dir", "newline_count") \
-            .write.parquet(f"{tmp}/skipped_files")
-        lines = ingest.classify_point_lines(ingest.file_lines(files.where(~F.col("skipped"))))
-        lines = lines.where(F.col("kind") != "blank").withColumn(
-            "line", F.when(F.col("kind") == "malformed", F.col("line"))).persist()
-        try:
-            points = lines.where(F.col("kind") == "point").select(
-                F.col("user_dir").alias("user_id"), F.col("file_path").alias("source_file"),
-                "line_no", "lat", "lon", "altitude", "date_days", "date_time")
-            table = trackpoint_table(label_trackpoints(points, acts))
-            table.sortWithinPartitions("user_id", "date_time").write.parquet(f"{tmp}/trackpoints")
-            bad_points = lines.where(F.col("kind") == "malformed").select(
-                F.lit("points").alias("kind"), F.col("file_path").alias("path"),
-                F.col("line_no").cast("long").alias("line_no"), "line")
-            bad_labels = ingest.malformed_label_lines(dataset.users, land.label_lines)
-            bad_labels.unionByName(bad_points).write.parquet(f"{tmp}/malformed_lines")
-        finally:
-            lines.unpersist()
-        _, tmp_path = _fs(spark, tmp)
-        if not fs.rename(tmp_path, final):
-            fs.delete(tmp_path, True)
-    return Loaded(
-        spark.read.schema(schemas.USERS).parquet(f"{base}/users"),
-        spark.read.schema(schemas.ACTIVITIES).parquet(f"{base}/activities"),
-        spark.read.schema(schemas.TRACKPOINTS).parquet(f"{base}/trackpoints"),
-        spark.read.schema(MALFORMED_SCHEMA).parquet(f"{base}/malformed_lines"),
-        spark.read.schema(SKIPPED_SCHEMA).parquet(f"{base}/skipped_files"))
-
-
-MALFORMED_SCHEMA = "kind string, path string, line_no bigint, line string"
-SKIPPED_SCHEMA = "file_path string, user_dir string, newline_count int"
+    """The load of ``dataset``, stored once and reused by every later job and
+    session on the same input."""
+    return _read_load(dataset.spark, _stored_load(dataset))
 
 
 def load_dataset(dataset: Dataset, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
-    """Run the whole load and store ``users``, ``activities``,
-    ``trackpoints``, the quarantine tables and the per-user count view in
-    ``database``, replacing earlier output. Returns the stored trackpoints.
-
-    The parsed and labelled tables come from :func:`materialize`, so file
-    contents are parsed at most once per input; every stored activity id
-    referenced by a trackpoint exists in the stored activities.
+    """Run the whole load and make ``users``, ``activities``,
+    ``trackpoints``, the quarantine tables and the per-user count view
+    available in ``database``, replacing earlier ones. Returns the stored
+    trackpoints.
+
+    The catalog's tables are the files of the stored load (see
+    :func:`materialize`), not copies; every activity id that a trackpoint
+    refers to exists in the stored activities.
     """
     spark = dataset.spark
-    loaded = materialize(dataset)
-    storage.write_table(loaded.users, "users", database)
-    storage.write_table(loaded.activities, "activities", database)
-    storage.write_table(loaded.trackpoints, "trackpoints", database)
+    base = _stored_load(dataset)
+    for name in schemas.STORED:
+        storage.register_table(spark, f"{base}/{name}", name, database)
     storage.set_source(spark, "trackpoints", dataset.landing.root, database)
-    storage.write_table(loaded.malformed_lines, "malformed_lines", database)
-    storage.write_table(loaded.skipped_files, "skipped_files", database)
     storage.create_count_view(spark, database)
     return storage.read_table(spark, "trackpoints", database)
 
@@ -196,9 +204,7 @@ def relabel_trackpoints(dataset: Dataset, database: str = storage.DEFAULT_DATABA
     acts = storage.read_table(spark, "activities", database)
     stored = storage.read_table(spark, "trackpoints", database)
     base = stored.drop("activity_id", "activity_line_no")
-    relabelled = label_trackpoints(base, acts).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRACKPOINTS.fields])
-    storage.replace_table(relabelled, "trackpoints", database)
+    storage.replace_table(stored_columns(label_trackpoints(base, acts)), "trackpoints", database)
     storage.set_source(spark, "trackpoints", dataset.landing.root, database)
     storage.create_count_view(spark, database)
     return storage.read_table(spark, "trackpoints", database)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trailspark.operators import activities as act
 from trailspark.operators import labeling, movement, quality
 from trailspark.plans.dataset import Dataset, Loaded, load_dataset, materialize, relabel_trackpoints
+from trailspark.session import scratch_path
 from trailspark.sources import ingest, storage
 
 
@@ -58,11 +59,11 @@ def read_trajectories(spark: SparkSession, root: str) -> DataFrame:
     Stores the list of skipped files (``skipped_files``) and the quarantine
     of malformed point lines (``malformed_point_lines``)."""
     d = _data(spark, root)
-    storage.write_table(ingest.skipped_files(d.landing.user_dirs, d.landing.plt_files),
-                        "skipped_files")
-    storage.write_table(ingest.malformed_point_lines(d.landing.user_dirs, d.landing.plt_files),
-                        "malformed_point_lines")
-    return d.points
+    parsed = ingest.parse_files(d.landing.user_dirs, d.landing.plt_files,
+                                scratch_path(spark, "parsed"), d.max_newlines)
+    storage.write_table(parsed.skipped_files, "skipped_files")
+    storage.write_table(parsed.malformed_lines, "malformed_point_lines")
+    return parsed.points
 
 
 def skipped_files(spark: SparkSession, root: str) -> DataFrame:

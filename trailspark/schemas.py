@@ -75,3 +75,24 @@ TRACKPOINTS = T.StructType([
 
 TRACKPOINT_COLUMNS = [f.name for f in TRACKPOINTS.fields]
 ACTIVITY_COLUMNS = [f.name for f in ACTIVITIES.fields]
+
+MALFORMED_LINES = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+SKIPPED_FILES = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("user_dir", T.StringType()),
+    T.StructField("newline_count", T.IntegerType()),
+])
+
+STORED = {
+    "users": USERS,
+    "activities": ACTIVITIES,
+    "trackpoints": TRACKPOINTS,
+    "malformed_lines": MALFORMED_LINES,
+    "skipped_files": SKIPPED_FILES,
+}

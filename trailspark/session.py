@@ -6,12 +6,12 @@ Spark date arithmetic still consults the session time zone, so jobs pin
 
 Intermediate tables and lineage cuts go under the shared folder named by
 ``spark.checkpoint.dir``. That setting belongs to the cluster; the library
-only fills it in itself when it is unset on a local-mode session.
+only fills it in itself when it is unset on a local-mode session. Stored
+loads, which later sessions reuse, go to the warehouse instead.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 import uuid
@@ -53,9 +53,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def tables_root(spark: SparkSession) -> str:
-    """Default location of the stored users/activities/trackpoints tables."""
-    return os.path.join(checkpoint_root(spark), "tables")
+def store_root(spark: SparkSession) -> str:
+    """Where loads that outlive a session are kept: the folder named by the
+    setting ``spark.trailspark.store``, else one in the SQL warehouse."""
+    own = spark.conf.get("spark.trailspark.store", None)
+    return (own or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/trailspark_loads").rstrip("/")
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -21,6 +21,8 @@ the JVM.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,9 +132,9 @@ def latest_uploads(user_dirs: DataFrame, plt_files: DataFrame,
     """The upload that counts for every trajectory file of a known user.
 
     Returns ``file_path, user_dir, modified_at, content, uploads,
-    newline_count, crlf, skipped``. The newest ``modified_at`` per path is
-    found on the narrow key columns first, so file contents are shuffled at
-    most once, to meet their path's newest key; identical copies collapse.
+    newline_count, crlf, skipped``. File contents are shuffled once, by path:
+    the newest ``modified_at`` and the number of uploads come from the narrow
+    key columns and meet the contents there. Identical copies collapse.
     """
     users = user_dirs.select("user_dir")
     keys = (plt_files.select("file_path", "user_dir", "modified_at")
@@ -140,14 +142,14 @@ def latest_uploads(user_dirs: DataFrame, plt_files: DataFrame,
             .groupBy("file_path")
             .agg(F.max("modified_at").alias("latest_at"),
                  F.count(F.lit(1)).cast("int").alias("uploads")))
-    newest = (plt_files.join(keys, "file_path")
-              .where(F.col("modified_at") == F.col("latest_at")))
-    # Parsing a file costs far more than its bytes suggest, so the selected
-    # uploads are spread over an explicit number of partitions (adaptive
-    # execution would otherwise pack a few megabytes of text into one task).
-    # The window below reuses this partitioning.
+    # Parsing a file costs far more than its bytes suggest, so uploads are
+    # spread over an explicit number of partitions (adaptive execution would
+    # otherwise pack a few megabytes of text into one task). The join and the
+    # window reuse this partitioning; the newest upload is picked by ">=",
+    # as an equality would become a join key and move the contents again.
     parts = int(plt_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    newest = newest.repartition(parts, "file_path")
+    newest = (plt_files.repartition(parts, "file_path").join(keys, "file_path")
+              .where(F.col("modified_at") >= F.col("latest_at")))
     one = Window.partitionBy("file_path").orderBy("modified_at")
     newest = (newest.withColumn("_copy", F.row_number().over(one))
               .where(F.col("_copy") == 1).drop("_copy", "latest_at"))
@@ -160,9 +162,10 @@ def latest_uploads(user_dirs: DataFrame, plt_files: DataFrame,
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Explode file contents into numbered lines: ``file_path, user_dir,
-    line_no, line``. Lines split at '\\n'; text after the last '\\n' is a line
-    only when not empty.
+    """Explode ``content`` into numbered lines: the other columns of ``files``
+    plus ``line_no, line``. Lines split at '\\n'; text after the last '\\n' is
+    a line only when not empty. A file without text keeps one row with both
+    columns NULL.
 
     The final empty piece is cut from the text before exploding, so nothing
     derived from the whole content is evaluated per line.
@@ -170,20 +173,19 @@ def file_lines(files: DataFrame) -> DataFrame:
     content = F.col("content")
     body = F.when(content.endswith("\n"), content.substr(F.lit(1), F.length(content) - 1)) \
         .otherwise(content)
-    parts = F.when(content == "", F.array().cast("array<string>")) \
-        .otherwise(F.split(body, "\n", -1))
-    exploded = files.select("file_path", "user_dir", F.posexplode(parts).alias("_pos", "line"))
-    return exploded.select("file_path", "user_dir",
-                           (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    parts = F.when(content != "", F.split(body, "\n", -1))
+    others = [c for c in files.columns if c != "content"]
+    exploded = files.select(*others, F.posexplode_outer(parts).alias("_pos", "line"))
+    return exploded.select(*others, (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def classify_point_lines(lines: DataFrame) -> DataFrame:
-    """Parse exploded trajectory lines after the header.
+    """Parse exploded trajectory lines.
 
-    Adds ``kind`` (``blank``, ``point`` or ``malformed``) and the parsed
-    ``lat, lon, altitude, date_days, date_time``.
+    Adds ``kind`` (``header``, ``blank``, ``point`` or ``malformed``; NULL
+    where a file has no line) and the parsed ``lat, lon, altitude, date_days,
+    date_time``.
     """
-    body = lines.where(F.col("line_no") > HEADER_LINES)
     text = strip_ws(F.col("line"))
     f = F.split(text, ",", -1)
     lat = _number(F.get(f, 0))
@@ -194,59 +196,80 @@ def classify_point_lines(lines: DataFrame) -> DataFrame:
     when_ = _parse_time(F.concat_ws(" ", F.get(f, 5), F.get(f, 6)), POINT_TIME_FORMAT)
     valid = ((F.size(f) >= 7) & lat.isNotNull() & lon.isNotNull() & alt_int.isNotNull()
              & days.isNotNull() & when_.isNotNull())
-    kind = F.when(text == "", "blank").when(valid, "point").otherwise("malformed")
-    return body.select(
-        "file_path", "user_dir", "line_no", "line", kind.alias("kind"),
-        lat.alias("lat"), lon.alias("lon"), alt_int.alias("altitude"),
-        days.alias("date_days"), when_.alias("date_time"))
+    kind = (F.when(F.col("line_no") <= HEADER_LINES, "header").when(text == "", "blank")
+            .when(valid, "point").when(text.isNotNull(), "malformed"))
+    return lines.select("*", kind.alias("kind"), lat.alias("lat"), lon.alias("lon"),
+                        alt_int.alias("altitude"), days.alias("date_days"), when_.alias("date_time"))
+
+
+PARSED = ("source_file string, user_id string, newline_count int, line_no int, line string, "
+          "lat double, lon double, altitude int, date_days double, date_time timestamp_ntz, kind string")
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """What one pass over all trajectory files found."""
+
+    points: DataFrame
+    malformed_lines: DataFrame
+    skipped_files: DataFrame
+
+
+def parse_files(user_dirs: DataFrame, plt_files: DataFrame, path: str,
+                max_newlines: int = MAX_NEWLINES) -> ParsedFiles:
+    """Parse the newest upload of every file once into the new folder
+    ``path``, partitioned by kind of row, and return three views of it: the
+    points (``user_id, source_file, line_no, lat, lon, altitude, date_days,
+    date_time``), the quarantine of malformed lines (``kind, path, line_no,
+    line``) and the files skipped for size (``file_path, user_dir,
+    newline_count``). Raw text is kept for malformed lines only."""
+    files = latest_uploads(user_dirs, plt_files, max_newlines)
+    texts = files.select(
+        F.col("file_path").alias("source_file"), F.col("user_dir").alias("user_id"), "newline_count",
+        "skipped", F.when(~F.col("skipped"), F.col("content")).alias("content"))
+    rows = classify_point_lines(file_lines(texts)).withColumn(
+        "kind", F.when(F.col("skipped"), "skipped").otherwise(F.col("kind"))).where(
+        F.col("kind").isin("point", "malformed", "skipped")).withColumn(
+        "line", F.when(F.col("kind") == "malformed", F.col("line"))).drop("skipped")
+    rows.write.partitionBy("kind").parquet(path)
+    parsed = plt_files.sparkSession.read.schema(PARSED).parquet(path)
+    return ParsedFiles(
+        parsed.where(F.col("kind") == "point").select(
+            "user_id", "source_file", "line_no", "lat", "lon", "altitude", "date_days", "date_time"),
+        parsed.where(F.col("kind") == "malformed").select(
+            F.lit("points").alias("kind"), F.col("source_file").alias("path"),
+            F.col("line_no").cast("long").alias("line_no"), "line"),
+        parsed.where(F.col("kind") == "skipped").select(
+            F.col("source_file").alias("file_path"), F.col("user_id").alias("user_dir"), "newline_count"))
 
 
 def read_trajectories(user_dirs: DataFrame, plt_files: DataFrame,
                       max_newlines: int = MAX_NEWLINES) -> DataFrame:
-    """GPS points of the latest upload of every non-skipped file:
-    ``user_id, source_file, line_no, lat, lon, altitude, date_days, date_time``."""
+    """GPS points of the latest upload of every non-skipped file, in one lazy
+    plan: ``user_id, source_file, line_no, lat, lon, altitude, date_days,
+    date_time``."""
     files = latest_uploads(user_dirs, plt_files, max_newlines).where(~F.col("skipped"))
-    parsed = classify_point_lines(file_lines(files))
+    parsed = classify_point_lines(file_lines(files.select("file_path", "user_dir", "content")))
     return parsed.where(F.col("kind") == "point").select(
         F.col("user_dir").alias("user_id"), F.col("file_path").alias("source_file"),
         "line_no", "lat", "lon", "altitude", "date_days", "date_time")
 
 
-def skipped_files(user_dirs: DataFrame, plt_files: DataFrame,
-                  max_newlines: int = MAX_NEWLINES) -> DataFrame:
-    """Files skipped for size: ``file_path, user_dir, newline_count``."""
-    keys = latest_uploads(user_dirs, plt_files, max_newlines)
-    return keys.where(F.col("skipped")).select("file_path", "user_dir", "newline_count")
-
-
-def malformed_point_lines(user_dirs: DataFrame, plt_files: DataFrame,
-                          max_newlines: int = MAX_NEWLINES) -> DataFrame:
-    """Quarantine of point lines: ``kind, path, line_no, line``."""
-    files = latest_uploads(user_dirs, plt_files, max_newlines).where(~F.col("skipped"))
-    parsed = classify_point_lines(file_lines(files))
-    return parsed.where(F.col("kind") == "malformed").select(
-        F.lit("points").alias("kind"), F.col("file_path").alias("path"),
-        F.col("line_no").cast("long").alias("line_no"), "line")
-
-
 def file_quality_report(user_dirs: DataFrame, plt_files: DataFrame,
                         max_newlines: int = MAX_NEWLINES) -> DataFrame:
     """Per trajectory file: uploads, size, line endings, skip decision and the
     numbers of point, malformed and blank lines of its latest upload (also
-    for skipped files), with the time range of its loadable points."""
+    for skipped files), with the time range of its loadable points. The
+    file's own columns travel with its lines, so its text is read once."""
+    about = ["file_path", "user_dir", "uploads", "newline_count", "crlf", "skipped"]
     files = latest_uploads(user_dirs, plt_files, max_newlines)
-    parsed = classify_point_lines(file_lines(files))
-    per_file = parsed.groupBy("file_path").agg(
-        F.count(F.when(F.col("kind") == "point", 1)).cast("int").alias("point_lines"),
-        F.count(F.when(F.col("kind") == "malformed", 1)).cast("int").alias("malformed_lines"),
-        F.count(F.when(F.col("kind") == "blank", 1)).cast("int").alias("blank_lines"),
-        F.min(F.when(F.col("kind") == "point", F.col("date_time"))).alias("first_time"),
-        F.max(F.when(F.col("kind") == "point", F.col("date_time"))).alias("last_time"))
-    meta = files.select("file_path", "user_dir", "uploads", "newline_count", "crlf", "skipped")
-    out = meta.join(per_file, "file_path", "left")
-    return out.select(
-        "file_path", "user_dir", "uploads", "newline_count", "crlf", "skipped",
-        F.coalesce("point_lines", F.lit(0)).alias("point_lines"),
-        F.coalesce("malformed_lines", F.lit(0)).alias("malformed_lines"),
-        F.coalesce("blank_lines", F.lit(0)).alias("blank_lines"),
-        "first_time", "last_time")
+    parsed = classify_point_lines(file_lines(files.select(*about, "content")))
+
+    def lines(kind: str) -> Column:
+        return F.count(F.when(F.col("kind") == kind, 1)).cast("int")
+
+    when_ = F.when(F.col("kind") == "point", F.col("date_time"))
+    return parsed.groupBy(*about).agg(
+        lines("point").alias("point_lines"), lines("malformed").alias("malformed_lines"),
+        lines("blank").alias("blank_lines"), F.min(when_).alias("first_time"),
+        F.max(when_).alias("last_time"))
