@@ -43,11 +43,11 @@ def test_eleven_questions(spark, root):
         3: [(1, "112", 3), (2, "010", 1)],
         4: [("112",)],
         5: [("bus", 1), ("taxi", 1), ("walk", 2)],
-        6: [(2008, 2008, True)],
+        6: [(2008, 4, 2008, 1, True)],
         8: [(1, "112", 50), (2, "010", 0), (3, "020", 0)],
         9: [("112", 1)],
         10: [("010",)],
-        11: [("010", "bus"), ("112", "walk")],
+        11: [("010", "bus", 1), ("112", "walk", 2)],
     }
 
 
