@@ -8,7 +8,7 @@ import math
 import duckdb
 
 LANDING_TABLES = ("user_dirs", "labeled_id_lines", "label_lines", "plt_files",
-                  "time_probes", "spots")
+                  "time_probes", "spots", "day_logs")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -120,4 +120,23 @@ def test_long_chain_of_cells_is_one_place(spark):
         F.lit("2008-01-01 01:00:00").cast("timestamp_ntz").alias("leave"),
         F.lit(-step / 2).alias("lat"), ((F.col("id") - 499.5) * step).alias("lon"))
     got = places.place_clusters(rows).collect()
-    assert [(r.place_id, r.cells, r.stays, r.users) for r in got] == [("-1:-500", 1000, 2000, 2)]
+    assert [(r.cell_lat, r.cell_lon, r.cells, r.stays, r.users) for r in got] == [(-1, -500, 1000, 2000, 2)]
+
+
+def test_flows_count_direct_moves_between_places(spark):
+    # Made-up stays at cells 100, 200 and 300 (places) and 400 (visited once).
+    deg = 200.0 / (6371000.0 * math.pi / 180.0)
+    t = dt.datetime(2010, 1, 1, 22)
+
+    def stay(user, start, cell):
+        arrive = t + dt.timedelta(minutes=start)
+        return (user, arrive, arrive + dt.timedelta(minutes=30), 3, (cell + 0.5) * deg, (cell + 0.5) * deg)
+
+    stays = [stay("a", 0, 100), stay("a", 60, 200), stay("a", 270, 100),     # both ways, over midnight
+             stay("a", 481, 300),                                           # a minute too late
+             stay("b", 0, 100), stay("b", 40, 200),
+             stay("b", 80, 400), stay("b", 120, 300), stay("b", 160, 300)]  # broken by a stay elsewhere
+    df = spark.createDataFrame(stays, "user_id string, arrive timestamp_ntz, leave timestamp_ntz, "
+                                      "points long, lat double, lon double")
+    got = sorted(tuple(r) for r in places.place_flows(places.with_places(df)).collect())
+    assert got == [(100, 100, 200, 200, 2, 2, 20.0), (200, 200, 100, 100, 1, 1, 180.0)]

@@ -19,7 +19,8 @@ CORE = ["load_users", "malformed_lines", "file_quality_report", "read_trajectori
         "table_counts", "top_users_by_activities", "compare_top_years", "overlapping_labels",
         "activity_at", "segment_distances", "distance_travelled", "top_altitude_gain",
         "altitude_gain_timeline", "time_gaps", "time_gaps_timeline", "next_points",
-        "trip_segments", "spot_visitors", "daily_user_summary"]
+        "trip_segments", "spot_visitors", "daily_user_summary", "clean_trackpoints",
+        "travel_companions"]
 
 
 def _job(name):

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
+from trailspark.functions.timecalc import seconds_between
 from trailspark.operators.graph import connected_components
 from trailspark.operators.movement import POINT_ORDER, point_order
 from trailspark.operators.sequence import (apply_sorted_groups, fill_forward, scan_sorted_groups,
@@ -149,15 +150,15 @@ def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
 
 # ----------------------------------------------------------- place clusters
 
-def place_clusters(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2) -> DataFrame:
-    """Frequently visited places from stay points.
+def with_places(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2) -> DataFrame:
+    """Stays with the frequently visited place they lie in.
 
     Stays are binned into square cells of about ``cell_m`` metres; a cell
     with at least ``min_stays`` stays is dense. Dense cells touching each
-    other (8-neighbourhood) are merged into one place. Returns one row per
-    place: ``place_id`` (the smallest member cell), ``cells, stays, users,
-    lat, lon, first_arrive, last_leave``. The stays are computed once and
-    stored, however far a place extends.
+    other (8-neighbourhood) are merged into one place, which is named by its
+    smallest member cell in ``cell_lat`` and ``cell_lon`` (NULL for a stay in
+    no place); ``cy`` and ``cx`` are the stay's own cell. The stays are
+    computed once and stored, however far a place extends.
     """
     spark = stays.sparkSession
     deg = cell_m / (_R_M * math.pi / 180.0)
@@ -182,20 +183,42 @@ def place_clusters(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2)
         (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"))
     edges = nb.join(cells, ["cy", "cx"]).select("src", number(F.col("cy"), F.col("cx")).alias("dst"))
     merged = connected_components(edges)
+    code = F.coalesce("component", "node")
     labels = cells.withColumn("node", number(F.col("cy"), F.col("cx"))).join(merged, "node", "left").select(
-        "cy", "cx", F.coalesce("component", "node").alias("code"))
-    labels = labels.select("cy", "cx", F.struct(
-        F.shiftright("code", 32).alias("cy"),
-        (F.col("code").bitwiseAND((1 << 32) - 1) - (1 << 31)).alias("cx")).alias("label"))
-    member = binned.join(labels, ["cy", "cx"])
-    places = member.groupBy("label").agg(
+        "cy", "cx", F.shiftright(code, 32).cast("int").alias("cell_lat"),
+        (code.bitwiseAND((1 << 32) - 1) - (1 << 31)).cast("int").alias("cell_lon"))
+    return binned.join(labels, ["cy", "cx"], "left")
+
+
+def place_clusters(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2) -> DataFrame:
+    """Frequently visited places from stay points, one row per place of
+    :func:`with_places`: ``cell_lat, cell_lon, cells, stays, users, lat, lon,
+    first_arrive, last_leave``."""
+    member = with_places(stays, cell_m, min_stays).where(F.col("cell_lat").isNotNull())
+    return member.groupBy("cell_lat", "cell_lon").agg(
         F.countDistinct("cy", "cx").alias("cells"), F.count(F.lit(1)).alias("stays"),
         F.countDistinct("user_id").alias("users"), F.avg("lat").alias("lat"),
         F.avg("lon").alias("lon"), F.min("arrive").alias("first_arrive"),
         F.max("leave").alias("last_leave"))
-    return places.select(
-        F.format_string("%d:%d", F.col("label.cy"), F.col("label.cx")).alias("place_id"), "cells", "stays", "users", "lat", "lon",
-        "first_arrive", "last_leave")
+
+
+def place_flows(placed: DataFrame, max_hours: float = 3.0) -> DataFrame:
+    """Movements between places, from the stays of :func:`with_places`.
+
+    A user moves when two stays that follow each other lie in different
+    places and the second begins at most ``max_hours`` after the first ends;
+    a longer break is a gap in the recording. A stay in no place between two
+    places breaks the move. One row per ordered pair of places: ``moves``,
+    distinct ``users`` and ``mean_minutes`` on the way."""
+    steps = with_previous(placed, ["user_id"], ["arrive", "leave", "lat", "lon"],
+                          ["leave", "cell_lat", "cell_lon"], time_col="arrive", bucket_unit="day")
+    away = seconds_between(F.col("prev1_leave"), F.col("arrive"))
+    moved = (F.col("prev1_cell_lat") != F.col("cell_lat")) | (F.col("prev1_cell_lon") != F.col("cell_lon"))
+    return steps.where(moved & away.between(0, max_hours * 3600)).groupBy(
+        F.col("prev1_cell_lat").alias("from_cell_lat"), F.col("prev1_cell_lon").alias("from_cell_lon"),
+        F.col("cell_lat").alias("to_cell_lat"), F.col("cell_lon").alias("to_cell_lon")).agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("user_id").alias("users"),
+        (F.avg(away) / 60).alias("mean_minutes"))
 
 
 # ------------------------------------------------------------ simplification

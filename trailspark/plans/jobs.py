@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.operators import activities as act
-from trailspark.operators import labeling, movement, quality
+from trailspark.operators import cleaning, companions, labeling, movement, quality
 from trailspark.plans.dataset import Dataset, Loaded, load_dataset, materialize, relabel_trackpoints
 from trailspark.session import scratch_path
 from trailspark.sources import ingest, storage
+from trailspark.sources.folder import land_folder
 
 
 def _data(spark: SparkSession, root: str) -> Dataset:
@@ -89,6 +90,27 @@ def load_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     return load_dataset(_data(spark, root))
 
 
+def folder_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point below a collection's original folder, with its activity's
+    mode and times (NULL without one)."""
+    landed = scratch_path(spark, "landed")
+    land_folder(spark, folder, landed)
+    d = _loaded(spark, landed)
+    acts = d.activities.select(F.col("id").alias("activity_id"), "transportation_mode",
+                               "start_date_time", "end_date_time")
+    return d.trackpoints.join(acts, "activity_id", "left").select(
+        "source_file", "line_no", "user_id", "lat", "lon", "altitude", "date_days", "date_time",
+        "transportation_mode", "start_date_time", "end_date_time")
+
+
+def clean_trackpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Points fit for analysis: no repeated times, no position spikes, unknown
+    altitudes NULL. Stores them and the rejected points with their reason."""
+    storage.write_checked(cleaning.check_trackpoints(_loaded(spark, root).trackpoints))
+    return storage.read_table(spark, storage.CLEAN_VIEW).select(
+        "source_file", "line_no", "user_id", "activity_line_no", "date_time", "lat", "lon", "altitude")
+
+
 def relabel_trackpoints_job(spark: SparkSession, root: str) -> DataFrame:
     """Relabel stored trackpoints against the current label files. Loads the
     tables first when no trackpoints of this landing folder are stored."""
@@ -436,3 +458,13 @@ def check_integrity(spark, root):
     """Key and length rule violations of the loaded tables."""
     d = _loaded(spark, root)
     return quality.check_integrity(d.users, d.activities, d.trackpoints)
+
+
+def travel_companions(spark, root):
+    """Pairs of users who travelled together on a day, from uploaded
+    trajectories and all-day loggers."""
+    d = _data(spark, root)
+    logged = d.landing.day_logs.join(d.landing.user_dirs, "user_dir", "left_semi").select(
+        F.col("user_dir").alias("user_id"), F.col("fix_time").alias("date_time"), "lat", "lon")
+    points = materialize(d).trackpoints.select("user_id", "date_time", "lat", "lon")
+    return companions.travel_companions(points.unionByName(logged))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailspark.operators import places
 from trailspark.plans.dataset import Dataset, materialize
@@ -13,9 +14,24 @@ def stay_points(spark: SparkSession, root: str) -> DataFrame:
     return places.stay_points(materialize(Dataset.at(spark, root)).trackpoints)
 
 
+def _all_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Stays found in uploaded trajectories and, apart from them, in the logs
+    of all-day loggers whose user is known."""
+    d = Dataset.at(spark, root)
+    logs = d.landing.day_logs.join(d.landing.user_dirs, "user_dir", "left_semi").select(
+        F.col("user_dir").alias("user_id"), F.lit("day_logs").alias("source_file"),
+        F.col("fix_id").alias("line_no"), F.col("fix_time").alias("date_time"), "lat", "lon")
+    return places.stay_points(materialize(d).trackpoints).unionByName(places.stay_points(logs))
+
+
 def place_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Frequently visited places merged from all users' stay points."""
-    return places.place_clusters(places.stay_points(materialize(Dataset.at(spark, root)).trackpoints))
+    return places.place_clusters(_all_stays(spark, root))
+
+
+def place_flows(spark: SparkSession, root: str) -> DataFrame:
+    """People's movements between frequently visited places."""
+    return places.place_flows(places.with_places(_all_stays(spark, root)))
 
 
 def simplify_trajectories(spark: SparkSession, root: str) -> DataFrame:

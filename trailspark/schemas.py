@@ -35,6 +35,14 @@ SPOTS = T.StructType([
     T.StructField("tol_deg", T.DoubleType()),
 ])
 
+DAY_LOGS = T.StructType([
+    T.StructField("fix_id", T.LongType()),
+    T.StructField("user_dir", T.StringType()),
+    T.StructField("fix_time", T.TimestampNTZType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+])
+
 LANDING = {
     "user_dirs": USER_DIRS,
     "labeled_id_lines": LABELED_ID_LINES,
@@ -42,6 +50,7 @@ LANDING = {
     "plt_files": PLT_FILES,
     "time_probes": TIME_PROBES,
     "spots": SPOTS,
+    "day_logs": DAY_LOGS,
 }
 
 # Stored tables.

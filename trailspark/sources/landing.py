@@ -8,6 +8,7 @@ The landing zone holds one Parquet table per raw input:
 * ``plt_files``        every upload of a ``Data/<user>/Trajectory/*.plt``
 * ``time_probes``      point-in-time lookup requests
 * ``spots``            places of interest
+* ``day_logs``         position fixes of loggers that run all day
 
 Each reader applies the table's explicit schema, so no inference runs and
 column pruning and filters reach the Parquet scan.
@@ -63,3 +64,7 @@ class Landing:
     @property
     def spots(self) -> DataFrame:
         return self.table("spots")
+
+    @property
+    def day_logs(self) -> DataFrame:
+        return self.table("day_logs")
