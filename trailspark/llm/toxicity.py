@@ -105,6 +105,15 @@ def _decay(gains: np.ndarray, shares: np.ndarray, drift: float) -> float:
     return low
 
 
+def _deviation(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How many standard errors each word's share of toxic documents lies above
+    that of all words: the signed root of the likelihood ratio, which also
+    holds for words that no clean document has."""
+    seen, share = toxic + clean, toxic.sum() / (toxic.sum() + clean.sum())
+    ratio = sum(x * np.log(np.maximum(x, 1e-9) / (seen * part)) for x, part in ((toxic, share), (clean, 1 - share)))
+    return np.sign(toxic - seen * share) * np.sqrt(2 * np.maximum(ratio, 0))
+
+
 def _calibrate(surprise: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
     """Slope and offset of the log-odds of toxic, by Newton's method."""
     x = np.column_stack([surprise, np.ones(len(surprise))])
@@ -120,8 +129,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
           size: int = SAMPLE, prior: float = 0.1) -> ToxicityModel:
     """Learn word scores from ``labels(doc_id, <label>)``, 1 for toxic. A word
     counts once per document. ``prior`` is the Dirichlet prior's weight as a
-    share of all counts. Words tell nothing unless their log-odds lie so many
-    standard errors above zero that among all words of several toxic documents
+    share of all counts. Words tell nothing unless they lean so many standard
+    errors towards toxic documents that among all words of several such documents
     chance would bring up one at most. Without both labels no word does, and
     every text scores 0."""
 
@@ -148,7 +157,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
     delta = odds[0] - odds[1]
     several = toxic >= 3
     least = NormalDist().inv_cdf(1 - 1 / (several.sum() + 2))
-    tells = several & (delta / np.sqrt(1 / (toxic + mass) + 1 / (clean + mass)) >= least)
+    tells = several & (_deviation(toxic, clean) >= least)
     gains[counts["bucket"].to_numpy()[tells]] = delta[tells]
     shares = (clean[tells] + 0.5) / (clean.sum() + 1)
     model = ToxicityModel(gains, _decay(delta[tells], shares, DRIFT) if tells.any() else 1.0)
