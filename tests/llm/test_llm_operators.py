@@ -204,6 +204,26 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_an_absent_original(spark):
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(154)]
+    rows = []
+    for i in range(500):  # copies with some words replaced; the text they come from is not among them
+        own = list(original)
+        for at in rng.sample(range(154), 3):
+            own[at] = f"x{i}y{at}"
+        rows.append((i, " ".join(own)))
+    sets = [{tuple(own[k:k + 5]) for k in range(150)} for own in (t.split(" ") for _, t in rows)]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if root[a] != root[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8:
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(root))
+
+
 def test_alignment_follows_the_order_of_the_text():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2**63, 400).astype(np.uint64)
