@@ -1,125 +1,192 @@
 """Score documents by cross-entropy difference of two language models.
 
 One model is learned from the target domain's documents, the other from the
-whole corpus. Both are word-bigram models over one shared, hashed vocabulary
-with the same smoothing, so their losses on a text can be compared. The mean
-difference per word says how much more a text resembles the target than the
-corpus at large: the lower, the more.
-
-Counts are gathered from every word of every document. The tables of counts
-have a fixed number of cells, which bounds what the driver and each task hold.
+whole corpus. Both are word-bigram models over one shared vocabulary with the
+same smoothing, so their losses on a text can be compared. The mean difference
+per word says how much more a text resembles the target than the corpus at
+large: the lower, the more.
+
+Every word and every pair of words has its own count, in a table that grows with
+the corpus. A text's loss is a sum of one term per word, per pair and for its
+last word, so each part of the table adds up its own terms of all texts. The
+terms that most texts need are sent to every task instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.llm.samples import to_arrow
 from trailspark.llm.words import WordHasher, mix, row_slices
-from trailspark.session import ship_with_tasks
+from trailspark.session import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BITS = 20
-CELLS = 1 << BITS
-
-
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+#: Terms that every task holds, and terms that one task looks up at a time.
+COMMON, LOOKED_UP = 1 << 16, 500_000
+_LAST = 0x56E8FEB86659FD93  # turns a word's key into that of its term as a last word
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
-    """Cells of each word with the one before it; the first has none."""
-    return _cells(mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]))
+    """Hashes of each word with the one before it; the first has none."""
+    return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
 @dataclass
-class NgramModel:
-    """Counts of words and of word pairs by cell."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    strength: float = 5.0
-
-    def __post_init__(self):
-        self.total = float(self.words.sum())
-        self.words, self.pairs = self.words.astype(np.float32), self.pairs.astype(np.float32)
-
-    def losses(self, word: np.ndarray, pair: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Minus the log probability of each word after the one before it; at
-        ``first`` words, on its own. Pairs fall back on words, and words on a
-        uniform share, by Dirichlet smoothing."""
-        alone = (self.words[word] + 1) / (self.total + CELLS)
-        before = np.concatenate([[0], self.words[word[:-1]]])
-        both = np.concatenate([[0], self.pairs[pair]])
-        before[first], both[first] = 0, 0
-        return -np.log((both + self.strength * alone) / (before + self.strength))
-
-
-def train(docs: DataFrame, is_target: Column, text: str = "text") -> tuple[NgramModel, NgramModel]:
-    """The target's and the whole corpus's model. A null ``is_target`` counts
-    as false; null texts have no words."""
-
-    def count(batches):
-        hasher, totals = WordHasher(), np.zeros((2, 2 * CELLS), np.int64)
-        for batch in batches:
-            for part in row_slices(batch, "text"):
-                words, firsts = hasher(part.column("text"))
-                if not len(words):
-                    continue
-                chosen = np.repeat(part.column("is_target").to_numpy(zero_copy_only=False), np.diff(firsts))
-                inside = np.ones(len(words), bool)
-                inside[firsts[:-1][np.diff(firsts) > 0]] = False
-                cells = np.concatenate([_cells(words), CELLS + _pairs(words)[inside[1:]]])
-                chosen = np.concatenate([chosen, chosen[1:][inside[1:]]])
-                totals[0] += np.bincount(cells[chosen], minlength=2 * CELLS)
-                totals[1] += np.bincount(cells, minlength=2 * CELLS)
-        seen = np.flatnonzero(totals[1])
-        for at in range(0, len(seen), 100_000):
-            some = seen[at:at + 100_000]
-            yield pa.record_batch([pa.array(some.astype(np.int32)), *map(pa.array, totals[:, some])],
-                                  ["cell", "target", "corpus"])
-
+class NgramModels:
+    """The target's and the whole corpus's model.
+
+    ``counts(key, word, target, corpus)`` has a row per word and per pair;
+    for a pair, ``word`` is its second word. ``terms(key, target, corpus, seen)``
+    has what each adds to a text's loss."""
+
+    counts: DataFrame
+    terms: DataFrame
+    sizes: tuple[float, float]  # words in each, with one more for every known word and for the unknown
+
+
+def _count(batches):
+    hasher = WordHasher()
+    for batch in batches:
+        for part in row_slices(batch, "text"):
+            words, firsts = hasher(part.column("text"))
+            if not len(words):
+                continue
+            chosen = np.repeat(part.column("is_target").to_numpy(zero_copy_only=False), np.diff(firsts))
+            inside = np.ones(len(words), bool)
+            inside[firsts[:-1][np.diff(firsts) > 0]] = False
+            for keys, second, wanted in ((words, None, chosen),
+                                         (_pairs(words)[inside[1:]], words[1:][inside[1:]], chosen[inside])):
+                keys, first, at, many = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                word = pa.nulls(len(keys), pa.int64()) if second is None else pa.array(second[first].view(np.int64))
+                yield pa.record_batch([
+                    pa.array(keys.view(np.int64)), word,
+                    pa.array(np.bincount(at[wanted], minlength=len(keys)).astype(np.int64)), pa.array(many.astype(np.int64))],
+                    ["key", "word", "target", "corpus"])
+
+
+def train(docs: DataFrame, is_target: Column, text: str = "text", strength: float = 5.0) -> NgramModels:
+    """Both models. A null ``is_target`` counts as false; null texts have no
+    words. Pairs fall back on words, and words on a uniform share, by Dirichlet
+    smoothing of the given strength."""
+    spark = docs.sparkSession
     rows = docs.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    counts = to_arrow(rows.mapInArrow(count, "cell int, target bigint, corpus bigint").groupBy("cell").agg(
-        F.sum("target").alias("target"), F.sum("corpus").alias("corpus")))
-    cells = counts["cell"].to_numpy()
-    models = []
-    for name in ("target", "corpus"):
-        table = np.zeros(2 * CELLS, np.int64)
-        table[cells] = counts[name].to_numpy()
-        models.append(NgramModel(table[:CELLS], table[CELLS:]))
-    return models[0], models[1]
-
-
-def score_domain(docs: DataFrame, target: NgramModel, corpus: NgramModel, doc_id: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+    path = scratch_path(spark, "counts")
+    (rows.mapInArrow(_count, "key bigint, word bigint, target bigint, corpus bigint")
+     .groupBy("key", "word").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
+     .write.parquet(path))
+    counts = spark.read.parquet(path)
+    words = counts.filter("word is null")
+    known = words.agg(F.count("*").alias("n"), F.sum("target").alias("target"), F.sum("corpus").alias("corpus")).first()
+    sizes = {m: float((known[m] or 0) + known.n + 1) for m in ("target", "corpus")}
+    # Relative to a word never seen, whose loss is the logarithm of the size.
+    before = {m: F.log1p(F.col(m) / strength) for m in sizes}
+    seen = F.col("corpus").alias("seen")
+    alone = words.select("key", *[(before[m] - F.log1p(m)).alias(m) for m in sizes], seen)
+    last = words.select(F.col("key").bitwiseXOR(F.lit(_LAST)).alias("key"), *[(-before[m]).alias(m) for m in sizes], seen)
+    second = words.select(F.col("key").alias("word"), *[F.col(m).alias(f"{m}_word") for m in sizes])
+    # Most pairs end in a frequent word, so only the others are moved to meet theirs.
+    frequent = F.broadcast(spark.createDataFrame(to_arrow(words.orderBy(F.desc("corpus"), "key").limit(COMMON).select(
+        F.col("key").alias("word"), *[F.col(m).alias(f"{m}_word") for m in sizes]))))
+    pairs = counts.filter("word is not null")
+    pairs = pairs.join(frequent, "word").unionByName(pairs.join(frequent, "word", "left_anti").join(second, "word"))
+    pairs = pairs.select("key", *[
+        (-F.log1p(F.col(m) * sizes[m] / (strength * (F.col(f"{m}_word") + 1)))).alias(m) for m in sizes], seen)
+    path = scratch_path(spark, "terms")
+    alone.union(last).union(pairs).select("key", *[F.col(m).cast("float") for m in sizes], "seen").write.parquet(path)
+    return NgramModels(counts, spark.read.parquet(path), (sizes["target"], sizes["corpus"]))
+
+
+def _text_terms(column, hasher):
+    """Per text: its key (equal for equal words) and number of words; and the
+    owner and key of every term."""
+    words, firsts = hasher(column)
+    n = np.diff(firsts)
+    keys = np.array([int.from_bytes(xxhash.xxh3_128_digest(words[a:b].tobytes())[:8], "little", signed=True)
+                     for a, b in zip(firsts, firsts[1:])], np.int64)
+    owner = np.repeat(np.arange(len(n)), n)
+    inside = owner[1:] == owner[:-1]
+    full = np.flatnonzero(n)
+    items = np.concatenate([words, _pairs(words)[inside] if len(words) else words, words[firsts[1:][full] - 1] ^ np.uint64(_LAST)])
+    return keys, n, np.concatenate([owner, owner[1:][inside], full]), items.view(np.int64)
+
+
+def _find(known: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each item stands in a sorted array, and whether it does."""
+    if not len(known):
+        return np.zeros(len(items), np.int64), np.zeros(len(items), bool)
+    at = np.minimum(np.searchsorted(known, items), len(known) - 1)
+    return at, known[at] == items
+
+
+def _look_up(asked: pa.Table, terms: pa.Table) -> pa.Table:
+    """Sums of a block's terms for each text."""
+    owner, item = (np.concatenate([np.zeros(0, np.int64), *[c.flatten().to_numpy() for c in asked.column(x).chunks]])
+                   for x in ("owners", "items"))
+    known = terms.column("key").to_numpy()
+    order = np.argsort(known)
+    at, found = _find(known[order], item)
+    owners, place = np.unique(owner, return_inverse=True)
+    sums = [np.bincount(place[found], terms.column(m).to_numpy()[order][at[found]], len(owners)) for m in ("target", "corpus")]
+    return pa.table([pa.array(owners), pa.array(np.bincount(place, minlength=len(owners)).astype(np.int64)),
+                     *[pa.array(x.astype(float)) for x in sums]], ["owner", "asked", "target", "corpus"])
+
+
+def score_domain(docs: DataFrame, models: NgramModels, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_words, target_loss, corpus_loss, difference)``, a row per
     row of ``docs``; losses are means per word in nats, and null for texts
     without words."""
-    shared = docs.sparkSession.sparkContext.broadcast((target, corpus))
-
-    def score(batches):
-        hasher, models = WordHasher(), shared.value
+    spark = docs.sparkSession
+    blocks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(models.terms.count() / LOOKED_UP))
+    common = to_arrow(models.terms.orderBy(F.desc("seen"), "key").limit(COMMON))
+    order = np.argsort(common["key"].to_numpy())
+    shared = spark.sparkContext.broadcast([common[x].to_numpy()[order] for x in ("key", "target", "corpus")])
+
+    def ask(batches):
+        hasher, known = WordHasher(), shared.value[0]
+        for batch in batches:
+            for part in row_slices(batch, "text"):
+                keys, _, owner, item = _text_terms(part.column("text"), hasher)
+                rest = ~_find(known, item)[1]
+                owner, item = keys[owner[rest]], item[rest]
+                block = item % blocks
+                order = np.lexsort((owner, block))
+                owner, item, block = owner[order], item[order], block[order]
+                starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])[:len(block)])
+                ends = pa.array(np.append(starts, len(block)), pa.int32())
+                yield pa.record_batch([pa.array(block[starts]), *[pa.ListArray.from_arrays(ends, pa.array(x)) for x in (owner, item)]],
+                                      ["block", "owners", "items"])
+
+    def add(batches):
+        hasher, (known, *values) = WordHasher(), shared.value
         for batch in batches:
             for part in row_slices(batch, "text"):
-                words, firsts = hasher(part.column("text"))
-                n = np.diff(firsts)
-                means = np.zeros((2, len(n)))
-                if len(words):
-                    word, pair = _cells(words), _pairs(words)
-                    for mean, model in zip(means, models):
-                        sums = np.concatenate([[0], np.cumsum(model.losses(word, pair, firsts[:-1][n > 0]), dtype=float)])
-                        mean[:] = np.diff(sums[firsts]) / np.maximum(n, 1)
-                columns = [pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1])]
-                yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), *columns],
-                                      ["doc_id", "n_words", "target_loss", "corpus_loss", "difference"])
+                keys, n, owner, item = _text_terms(part.column("text"), hasher)
+                at, found = _find(known, item)
+                sums = [np.bincount(owner[found], v[at[found]], len(n)).astype(float) for v in values]
+                rest = np.bincount(owner[~found], minlength=len(n)).astype(np.int64)
+                yield pa.record_batch([part.column("doc_id"), *map(pa.array, (keys, n.astype(np.int64), rest, *sums))],
+                                      ["doc_id", "owner", "n_words", "rest", "target", "corpus"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(score, f"doc_id {dict(rows.dtypes)['doc_id']}, n_words bigint, target_loss double, "
-                                  "corpus_loss double, difference double")
+    asked = rows.select("text").mapInArrow(ask, "block bigint, owners array<bigint>, items array<bigint>")
+    rare = models.terms.join(F.broadcast(spark.createDataFrame(common.select(["key"]))), "key", "left_anti")
+    terms = rare.select(F.pmod("key", F.lit(blocks)).alias("block"), "key", "target", "corpus")
+    sums = (asked.groupBy("block").cogroup(terms.groupBy("block"))
+            .applyInArrow(_look_up, "owner bigint, asked bigint, target double, corpus double")
+            .groupBy("owner").agg(*[F.sum(x).alias(f"{x}_sum") for x in ("asked", "target", "corpus")]))
+    own = rows.mapInArrow(add, f"doc_id {dict(rows.dtypes)['doc_id']}, owner bigint, n_words bigint, rest bigint, "
+                               "target double, corpus double")
+    # Equal texts have asked together, each for the same terms.
+    losses = [F.when(F.col("n_words") > 0, log(size) + (F.col(m) + F.coalesce(
+        F.col(f"{m}_sum") * F.col("rest") / F.col("asked_sum"), F.lit(0.0))) / F.col("n_words")).alias(f"{m}_loss")
+        for m, size in zip(("target", "corpus"), models.sizes)]
+    return own.join(sums, "owner", "left").select("doc_id", "n_words", *losses).withColumn(
+        "difference", F.col("target_loss") - F.col("corpus_loss"))
