@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.llm import (decontaminate, domain_scores, exact_dedup, language, mixing, near_dedup, quality,
-                            token_files, toxicity, url_filter)
+from trailspark.llm import (decontaminate, domain_scores, exact_dedup, hard_negatives, host_rules, language, mixing,
+                            near_dedup, quality, token_files, toxicity, url_filter, whitening)
 from trailspark.session import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -113,3 +113,23 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "passages")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the ``embeddings``."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def host_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that pass the basic rules and come from a sound source."""
+    judged = host_rules.judge_hosts(table(spark, root, "documents"))
+    failed = F.col("short") | F.col("repeats")
+    return judged.select("doc_id", *host_rules.MEASURES, failed.alias("base_failed"),
+                         (~failed & F.col("host_kept")).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ``embeddings`` along their eight widest uncorrelated directions. A
+    deviation that 64 bits cannot hold is null."""
+    found = whitening.whiten_table(table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
