@@ -96,47 +96,37 @@ def test_simplified_path_stays_within_tolerance(spark):
                 assert _seg_dist((p[4], p[5]), (ps[a][4], ps[a][5]), (ps[b][4], ps[b][5])) <= 15.0 + 0.5
 
 
-def test_place_clusters_merge_touching_dense_cells(spark):
-    # Made-up stays: two touching dense cells, one far dense cell, one sparse cell.
-    deg = 200.0 / (6371000.0 * math.pi / 180.0)
-    t = dt.datetime(2010, 1, 1)
+STAYS = ("user_id string, arrive timestamp_ntz, leave timestamp_ntz, points long, lat double, lon double, "
+         "first_lat double, first_lon double")
+
 
-    def stay(cy, cx, user):
-        return (user, t, t + dt.timedelta(hours=1), 3, (cy + 0.5) * deg, (cx + 0.5) * deg)
+def _stay(user, cell_lat, cell_lon, start=0, minutes=30, night=dt.datetime(2010, 1, 1, 22)):
+    """A made-up stay that begins in a cell and has its mean in the next."""
+    arrive = night + dt.timedelta(minutes=start)
+    at = [(c + 0.5) / 500 for c in (cell_lat + 1, cell_lon, cell_lat, cell_lon)]
+    return (user, arrive, arrive + dt.timedelta(minutes=minutes), 3, *at)
 
-    stays = [stay(100, 100, "a"), stay(100, 100, "b"), stay(100, 101, "a"), stay(100, 101, "c"),
-             stay(300, 300, "d"), stay(300, 300, "d"), stay(500, 500, "e")]
-    df = spark.createDataFrame(stays, "user_id string, arrive timestamp_ntz, leave timestamp_ntz, "
-                                      "points long, lat double, lon double")
-    got = sorted((r.cells, r.stays, r.users) for r in places.place_clusters(df).collect())
-    assert got == [(1, 2, 1), (2, 4, 3)]
+
+def test_place_clusters_merge_touching_dense_cells(spark):
+    # Two cells that touch at a corner, a lone one, and one with too few stays.
+    stays = [_stay(u, a, b) for u, a, b in (("a", 100, 100), ("b", 100, 100), ("a", 101, 99), ("c", 101, 99),
+                                            ("d", 300, 300), ("d", 300, 300), ("e", 500, 500))]
+    placed = places.with_places(spark.createDataFrame(stays, STAYS), min_stays=2)
+    assert sorted(tuple(r) for r in places.place_clusters(placed).collect()) == [(100, 100, 2, 4, 3), (300, 300, 1, 2, 1)]
 
 
 def test_long_chain_of_cells_is_one_place(spark):
-    step = 200 / (places._R_M * 3.141592653589793 / 180.0)
-    rows = spark.range(1000).select(
-        F.explode(F.array(F.lit("a"), F.lit("b"))).alias("user_id"),
-        F.lit("2008-01-01 00:00:00").cast("timestamp_ntz").alias("arrive"),
-        F.lit("2008-01-01 01:00:00").cast("timestamp_ntz").alias("leave"),
-        F.lit(-step / 2).alias("lat"), ((F.col("id") - 499.5) * step).alias("lon"))
-    got = places.place_clusters(rows).collect()
-    assert [(r.cell_lat, r.cell_lon, r.cells, r.stays, r.users) for r in got] == [(-1, -500, 1000, 2000, 2)]
+    stays = [_stay(u, -1, i - 500) for i in range(1000) for u in "ab"]
+    placed = places.with_places(spark.createDataFrame(stays, STAYS), min_stays=2)
+    assert [tuple(r) for r in places.place_clusters(placed).collect()] == [(-1, -500, 1000, 2000, 2)]
 
 
 def test_flows_count_direct_moves_between_places(spark):
-    # Made-up stays at cells 100, 200 and 300 (places) and 400 (visited once).
-    deg = 200.0 / (6371000.0 * math.pi / 180.0)
-    t = dt.datetime(2010, 1, 1, 22)
-
-    def stay(user, start, cell):
-        arrive = t + dt.timedelta(minutes=start)
-        return (user, arrive, arrive + dt.timedelta(minutes=30), 3, (cell + 0.5) * deg, (cell + 0.5) * deg)
-
-    stays = [stay("a", 0, 100), stay("a", 60, 200), stay("a", 270, 100),     # both ways, over midnight
-             stay("a", 481, 300),                                           # a minute too late
-             stay("b", 0, 100), stay("b", 40, 200),
-             stay("b", 80, 400), stay("b", 120, 300), stay("b", 160, 300)]  # broken by a stay elsewhere
-    df = spark.createDataFrame(stays, "user_id string, arrive timestamp_ntz, leave timestamp_ntz, "
-                                      "points long, lat double, lon double")
-    got = sorted(tuple(r) for r in places.place_flows(places.with_places(df)).collect())
+    # Cells 100, 200 and 300 are places, 400 is visited once.
+    visits = [("a", 0, 100), ("a", 60, 200), ("a", 270, 100),     # both ways, over midnight
+              ("a", 481, 300),                                    # a minute too late
+              ("b", 0, 100), ("b", 40, 200),
+              ("b", 80, 400), ("b", 120, 300), ("b", 160, 300)]   # broken by a stay elsewhere
+    df = spark.createDataFrame([_stay(u, c, c, start) for u, start, c in visits], STAYS)
+    got = sorted(tuple(r) for r in places.place_flows(places.with_places(df, min_stays=2)).collect())
     assert got == [(100, 100, 200, 200, 2, 2, 20.0), (200, 200, 100, 100, 1, 1, 180.0)]

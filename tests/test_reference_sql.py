@@ -11,7 +11,7 @@ import pytest
 
 from compare import diff
 from conftest import data_dir
-from trailspark.plans import jobs
+from trailspark.plans import jobs, places_jobs
 from trailspark.plans.reference_sql import reference_queries
 
 QUERIES = reference_queries()
@@ -20,11 +20,11 @@ CORE = ["load_users", "malformed_lines", "file_quality_report", "read_trajectori
         "activity_at", "segment_distances", "distance_travelled", "top_altitude_gain",
         "altitude_gain_timeline", "time_gaps", "time_gaps_timeline", "next_points",
         "trip_segments", "spot_visitors", "daily_user_summary", "clean_trackpoints",
-        "travel_companions"]
+        "travel_companions", "adaptive_density"]
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
+    return getattr(jobs, name, None) or getattr(places_jobs, name, None) or getattr(jobs, f"{name}_job")
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

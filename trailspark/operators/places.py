@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
+from trailspark.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km
 from trailspark.functions.timecalc import seconds_between
 from trailspark.operators.graph import connected_components
 from trailspark.operators.movement import POINT_ORDER, point_order
@@ -46,6 +46,8 @@ STAY_SCHEMA = T.StructType([
     T.StructField("points", T.LongType()),
     T.StructField("lat", T.DoubleType()),
     T.StructField("lon", T.DoubleType()),
+    T.StructField("first_lat", T.DoubleType()),
+    T.StructField("first_lon", T.DoubleType()),
 ])
 
 
@@ -121,7 +123,7 @@ class StayScan:
             if end == n and block is not None:
                 break
             out.append((self.user, pd.Timestamp(int(arrive), unit="us"), pd.Timestamp(int(leave), unit="us"),
-                        count, lats / count, lons / count))
+                        count, lats / count, lons / count, lat0, lon0))
             self.stay = None
         self.held = points[:, i:].copy()
         return out
@@ -130,7 +132,8 @@ class StayScan:
 def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
                 min_minutes: float = 20.0) -> DataFrame:
     """Stays: ``user_id, arrive, leave, points, lat, lon`` (means of the
-    stay's points). Each user's points are ordered by time, file and line."""
+    stay's points) and ``first_lat, first_lon`` (where it began). Each user's
+    points are ordered by time, file and line."""
     pts = trackpoints.select("user_id", "source_file", "line_no", "date_time", "lat", "lon")
     pts = with_previous(pts, ["user_id"], POINT_ORDER, ["lat", "lon"])
     jump = haversine_km(F.col("prev1_lat"), F.col("prev1_lon"), F.col("lat"), F.col("lon"))
@@ -150,23 +153,22 @@ def stay_points(trackpoints: DataFrame, dist_m: float = 200.0,
 
 # ----------------------------------------------------------- place clusters
 
-def with_places(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2) -> DataFrame:
+def with_places(stays: DataFrame, cells_per_degree: int = 500, min_stays: int = 5) -> DataFrame:
     """Stays with the frequently visited place they lie in.
 
-    Stays are binned into square cells of about ``cell_m`` metres; a cell
-    with at least ``min_stays`` stays is dense. Dense cells touching each
+    A stay lies in the grid cell where it began; a cell with at least
+    ``min_stays`` stays is dense. Dense cells touching each
     other (8-neighbourhood) are merged into one place, which is named by its
     smallest member cell in ``cell_lat`` and ``cell_lon`` (NULL for a stay in
     no place); ``cy`` and ``cx`` are the stay's own cell. The stays are
     computed once and stored, however far a place extends.
     """
     spark = stays.sparkSession
-    deg = cell_m / (_R_M * math.pi / 180.0)
     path = scratch_path(spark, "stays")
     stays.select(
         "user_id", "arrive", "leave", "lat", "lon",
-        F.floor(F.col("lat") / deg).cast("long").alias("cy"),
-        F.floor(F.col("lon") / deg).cast("long").alias("cx")).write.parquet(path)
+        *[grid_cell(F.col(c), cells_per_degree).cast("long").alias(cell)
+          for c, cell in (("first_lat", "cy"), ("first_lon", "cx"))]).write.parquet(path)
     binned = spark.read.parquet(path)
     cells = binned.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_stays).select("cy", "cx")
@@ -190,16 +192,12 @@ def with_places(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2) ->
     return binned.join(labels, ["cy", "cx"], "left")
 
 
-def place_clusters(stays: DataFrame, cell_m: float = 200.0, min_stays: int = 2) -> DataFrame:
-    """Frequently visited places from stay points, one row per place of
-    :func:`with_places`: ``cell_lat, cell_lon, cells, stays, users, lat, lon,
-    first_arrive, last_leave``."""
-    member = with_places(stays, cell_m, min_stays).where(F.col("cell_lat").isNotNull())
-    return member.groupBy("cell_lat", "cell_lon").agg(
+def place_clusters(placed: DataFrame) -> DataFrame:
+    """Frequently visited places, one row per place of :func:`with_places`:
+    ``cell_lat, cell_lon, cells, stays, users``."""
+    return placed.where(F.col("cell_lat").isNotNull()).groupBy("cell_lat", "cell_lon").agg(
         F.countDistinct("cy", "cx").alias("cells"), F.count(F.lit(1)).alias("stays"),
-        F.countDistinct("user_id").alias("users"), F.avg("lat").alias("lat"),
-        F.avg("lon").alias("lon"), F.min("arrive").alias("first_arrive"),
-        F.max("leave").alias("last_leave"))
+        F.countDistinct("user_id").alias("users"))
 
 
 def place_flows(placed: DataFrame, max_hours: float = 3.0) -> DataFrame:

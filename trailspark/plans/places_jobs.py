@@ -1,39 +1,67 @@
-"""Jobs for places: stay points, visited places and simplified paths."""
+"""Jobs for places, trips and tracks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.operators import places
+from trailspark.operators import cleaning, density, places, routines, smoothing, trips
 from trailspark.plans.dataset import Dataset, materialize
 
 
 def stay_points(spark: SparkSession, root: str) -> DataFrame:
     """Places where a user stayed within 200 m for at least 20 minutes."""
-    return places.stay_points(materialize(Dataset.at(spark, root)).trackpoints)
+    return places.stay_points(materialize(Dataset.at(spark, root)).trackpoints).drop("first_lat", "first_lon")
 
 
-def _all_stays(spark: SparkSession, root: str) -> DataFrame:
-    """Stays found in uploaded trajectories and, apart from them, in the logs
-    of all-day loggers whose user is known."""
+def _placed_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Stays with their places, found in uploaded trajectories and, apart from
+    them, in the logs of all-day loggers whose user is known."""
     d = Dataset.at(spark, root)
     logs = d.landing.day_logs.join(d.landing.user_dirs, "user_dir", "left_semi").select(
         F.col("user_dir").alias("user_id"), F.lit("day_logs").alias("source_file"),
         F.col("fix_id").alias("line_no"), F.col("fix_time").alias("date_time"), "lat", "lon")
-    return places.stay_points(materialize(d).trackpoints).unionByName(places.stay_points(logs))
+    return places.with_places(places.stay_points(materialize(d).trackpoints).unionByName(places.stay_points(logs)))
 
 
 def place_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Frequently visited places merged from all users' stay points."""
-    return places.place_clusters(_all_stays(spark, root))
+    return places.place_clusters(_placed_stays(spark, root))
 
 
 def place_flows(spark: SparkSession, root: str) -> DataFrame:
     """People's movements between frequently visited places."""
-    return places.place_flows(places.with_places(_all_stays(spark, root)))
+    return places.place_flows(_placed_stays(spark, root))
 
 
 def simplify_trajectories(spark: SparkSession, root: str) -> DataFrame:
     """Each activity's path reduced to the points needed within 10 m."""
     return places.simplify_trajectories(materialize(Dataset.at(spark, root)).trackpoints)
+
+
+def place_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Visited places ranked by how central they are in people's movements."""
+    placed = _placed_stays(spark, root)
+    return routines.place_importance(places.place_clusters(placed), places.place_flows(placed))
+
+
+def frequent_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of places that are followed on at least three user-days."""
+    return routines.frequent_routes(_placed_stays(spark, root))
+
+
+def adaptive_density(spark: SparkSession, root: str) -> DataFrame:
+    """Points and users per cell, in cells of at most a thousand points."""
+    return density.adaptive_density(materialize(Dataset.at(spark, root)).trackpoints)
+
+
+def similar_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For every logged trip the one most like it within 500 metres."""
+    land = Dataset.at(spark, root).landing
+    return trips.similar_trips(trips.movement_trips(trips.logged_fixes(land.user_dirs, land.day_logs)))
+
+
+def smoothed_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trackpoints without GPS jitter."""
+    checked = cleaning.check_trackpoints(materialize(Dataset.at(spark, root)).trackpoints)
+    return smoothing.smoothed_tracks(checked.where(F.col("reason").isNull()))
