@@ -141,3 +141,13 @@ def test_activity_at_matches_brute_force(spark):
                    if (user is None or a[1] == user) and a[3] <= when <= a[4])
         want[pid] = (c[0][1], c[0][2]) if c else (None, None)
     assert got == want
+
+
+def test_probes_survive_a_label_without_end(spark):
+    # A mistyped year makes an activity of eight thousand years.
+    acts = spark.createDataFrame([*ACTS, (9, "020", "walk", t(9, 30), dt.datetime(9999, 12, 31), 2)], ACT_SCHEMA)
+    probes = spark.createDataFrame([(1, None, t(10, 15)), (2, "020", dt.datetime(5000, 1, 1)), (3, "010", t(10, 15)),
+                                    (4, None, t(8, 10)), (5, "020", t(9, 0)), (6, None, t(8, 30))],
+                                   "probe_id int, user_dir string, probe_time timestamp_ntz")
+    got = {r.probe_id: (r.activity_user_id, r.activity_line_no) for r in labeling.activity_at(probes, acts).collect()}
+    assert got == {1: ("020", 2), 2: ("020", 2), 3: ("010", 5), 4: ("010", 2), 5: (None, None), 6: (None, None)}

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailspark.functions.timecalc import epoch_seconds
-from trailspark.operators.sequence import apply_sorted_groups, running_aggregate
+from trailspark.operators.sequence import apply_sorted_groups, fill_forward, running_aggregate
 from trailspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -86,41 +85,35 @@ def label_trackpoints(points: DataFrame, activities: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- probes
 
-def _closed_pieces(activities: DataFrame) -> DataFrame:
-    """Per-user disjoint pieces of closed intervals ``[start, end]``: the
-    part of an activity after every earlier-ordered activity's end.
-    Exploded by day, keeping the activity's own start for ranking."""
+def _closed_pieces(activities: DataFrame, keys: list[str]) -> DataFrame:
+    """Closed intervals ``[start, end]`` cut into pieces that are disjoint
+    within ``keys``: of each activity, the part after the ends of all that come
+    before it in the order of start, user and line. A piece begins at ``since``,
+    that moment itself included if ``turn`` is 0 and not if it is 2."""
     acts = activities.where(F.col("start_date_time") <= F.col("end_date_time"))
-    acts = _earlier_max_end(acts.select(
-        "user_id", "line_no", "transportation_mode", "start_date_time", "end_date_time"))
-    acts = acts.where(F.col("prev_end").isNull() | (F.col("prev_end") < F.col("end_date_time")))
-    first_day = F.to_date(F.greatest("start_date_time", F.coalesce("prev_end", "start_date_time")))
-    return acts.select(
-        "user_id", F.explode(F.sequence(first_day, F.to_date("end_date_time"))).alias("day"),
-        "line_no", "transportation_mode", "start_date_time", "end_date_time", "prev_end")
-
-
-def _hour(ts) -> F.Column:
-    """Whole hours since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.floor(epoch_seconds(ts) / 3600).cast("long")
-
-
-def _global_closed_pieces(activities: DataFrame) -> DataFrame:
-    """All users' closed intervals cut into globally disjoint pieces in the
-    order ``(start, user_id, line_no)``, exploded by hour. The pieces never
-    overlap, so their hour rows are bounded by the number of pieces plus the
-    hours of the time range, and a probe meets at most one piece."""
-    acts = activities.where(F.col("start_date_time") <= F.col("end_date_time")).select(
-        "user_id", "line_no", "transportation_mode", "start_date_time", "end_date_time")
     acts = running_aggregate(
-        acts, [], [F.asc("start_date_time"), F.asc("user_id"), F.asc("line_no")],
+        acts, keys, [F.asc("start_date_time"), F.asc("user_id"), F.asc("line_no")],
         F.col("end_date_time"), "max", "prev_end", inclusive=False, time_col="start_date_time")
     acts = acts.where(F.col("prev_end").isNull() | (F.col("prev_end") < F.col("end_date_time")))
-    first = _hour(F.greatest("start_date_time", F.coalesce("prev_end", "start_date_time")))
-    return acts.select(
-        F.explode(F.sequence(first, _hour(F.col("end_date_time")))).alias("hour"),
-        "user_id", "line_no", "transportation_mode", "start_date_time", "end_date_time",
-        "prev_end")
+    late = F.coalesce(F.col("prev_end") >= F.col("start_date_time"), F.lit(False))
+    return acts.select(*keys, F.when(late, F.col("prev_end")).otherwise(F.col("start_date_time")).alias("since"),
+                       F.when(late, 2).otherwise(0).alias("turn"), "end_date_time",
+                       F.struct("user_id", "line_no", "transportation_mode").alias("activity"))
+
+
+def _in_pieces(probes: DataFrame, activities: DataFrame, keys: list[str]) -> DataFrame:
+    """Probes with the activity of the last piece begun before them, if it has
+    not ended. Pieces and probes stand in one time line, so an activity costs
+    one row however long it lasts."""
+    pieces = _closed_pieces(activities, keys)
+    marks = pieces.select(*keys, F.col("since").alias("date_time"), "turn",
+                          F.struct("since", "turn", "end_date_time", "activity").alias("piece"))
+    asked = probes.select(*keys, F.col("probe_time").alias("date_time"), F.lit(1).alias("turn"), "probe_id")
+    line = fill_forward(marks.unionByName(asked, allowMissingColumns=True), keys,
+                        [F.asc("date_time"), F.asc("turn")], "piece", "begun")
+    return line.where((F.col("turn") == 1) & (F.col("date_time") <= F.col("begun.end_date_time"))).select(
+        "probe_id", F.col("begun.activity.user_id").alias("activity_user_id"),
+        F.col("begun.activity.line_no").alias("activity_line_no"), "begun.activity.transportation_mode")
 
 
 def activity_at(probes: DataFrame, activities: DataFrame, match_user: bool = True) -> DataFrame:
@@ -130,29 +123,14 @@ def activity_at(probes: DataFrame, activities: DataFrame, match_user: bool = Tru
     earliest start, then lowest user id, then lowest line.
 
     Returns ``probe_id, activity_user_id, activity_line_no,
-    transportation_mode``, NULLs when nothing matches. Probes of a user meet
-    that user's disjoint pieces (joined on user and day); probes of any user
-    meet the globally disjoint pieces (joined on the hour). Either way a
-    probe has at most one candidate, so no ranking is needed.
+    transportation_mode``, NULLs when nothing matches. Activities are cut into
+    disjoint pieces, per user and over all users, so a probe has at most one
+    candidate and no ranking is needed.
     """
     user = F.col("user_dir") if match_user else F.lit(None).cast("string")
-    pr = probes.select("probe_id", user.alias("user_dir"), "probe_time")
-
-    def inside(pieces):
-        return ((pieces["start_date_time"] <= F.col("probe_time"))
-                & (F.col("probe_time") <= pieces["end_date_time"])
-                & (pieces["prev_end"].isNull() | (F.col("probe_time") > pieces["prev_end"])))
-
-    own = _closed_pieces(activities)
-    mine = pr.where(F.col("user_dir").isNotNull()).withColumn("_day", F.to_date("probe_time"))
-    c1 = mine.join(own, (mine["user_dir"] == own["user_id"]) & (mine["_day"] == own["day"])
-                   & inside(own), "inner")
-    every = _global_closed_pieces(activities)
-    anyone = pr.where(F.col("user_dir").isNull()).withColumn("_hour", _hour(F.col("probe_time")))
-    c2 = anyone.join(every, (anyone["_hour"] == every["hour"]) & inside(every), "inner")
-    cols = [F.col("probe_id"), F.col("user_id").alias("activity_user_id"),
-            F.col("line_no").alias("activity_line_no"), "transportation_mode"]
-    found = c1.select(*cols).unionByName(c2.select(*cols))
+    asked = probes.select("probe_id", user.alias("user_id"), "probe_time")
+    found = _in_pieces(asked.where(F.col("user_id").isNotNull()), activities, ["user_id"]).unionByName(
+        _in_pieces(asked.where(F.col("user_id").isNull()), activities, []))
     return probes.select("probe_id").join(found, "probe_id", "left")
 
 

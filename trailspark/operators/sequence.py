@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailspark.session import ship_with_tasks
+from trailspark.session import partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -137,7 +137,7 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     group is held in memory only while it is processed.
     """
     keys, order = list(keys), list(order)
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or partitions(df)
     sorted_df = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
 
     def run(batches):
@@ -175,7 +175,7 @@ def scan_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     which is called with the group's rows block by block and at last with
     None, and returns the result rows (tuples of ``schema``) known by then."""
     keys, order = list(keys), list(order)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions(df)
     sorted_df = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
     names = schema.fieldNames()
 

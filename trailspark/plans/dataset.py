@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trailspark import schemas
 from trailspark.operators.labeling import label_trackpoints
-from trailspark.session import pin_utc, store_root
+from trailspark.session import partitions, pin_utc, store_root
 from trailspark.sources import ingest, storage
 from trailspark.sources.landing import Landing
 
@@ -147,8 +147,7 @@ def _stored_load(dataset: Dataset) -> str:
         .write.parquet(f"{tmp}/malformed_lines")
     # Ranges of user and time, so that a question about one user or period
     # opens few files, and no user's points need fit one task.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (stored_columns(label_trackpoints(points, acts)).repartitionByRange(parts, "user_id", "date_time")
+    (stored_columns(label_trackpoints(points, acts)).repartitionByRange(partitions(land.plt_files), "user_id", "date_time")
      .sortWithinPartitions("user_id", "date_time").write.parquet(f"{tmp}/trackpoints"))
     if not earlier:
         fs.delete(_fs(spark, f"{tmp}/parsed")[1], True)

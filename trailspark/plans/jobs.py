@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.operators import activities as act
-from trailspark.operators import cleaning, companions, labeling, movement, quality
+from trailspark.operators import cleaning, companions, history, labeling, movement, quality
 from trailspark.plans.dataset import Dataset, Loaded, load_dataset, materialize, relabel_trackpoints
 from trailspark.session import scratch_path
 from trailspark.sources import ingest, storage
@@ -111,6 +111,15 @@ def clean_trackpoints(spark: SparkSession, root: str) -> DataFrame:
         "source_file", "line_no", "user_id", "activity_line_no", "date_time", "lat", "lon", "altitude")
 
 
+def trackpoints_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every trajectory point, with the time it was valid.
+    Stores the history, from which :func:`history.points_as_of` reads the
+    points of any past moment."""
+    land = _data(spark, root).landing
+    storage.write_table(history.point_history(land.user_dirs, land.plt_files), storage.HISTORY)
+    return storage.read_table(spark, storage.HISTORY)
+
+
 def relabel_trackpoints_job(spark: SparkSession, root: str) -> DataFrame:
     """Relabel stored trackpoints against the current label files. Loads the
     tables first when no trackpoints of this landing folder are stored."""

@@ -18,7 +18,7 @@ import uuid
 
 from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -60,6 +60,20 @@ def store_root(spark: SparkSession) -> str:
     return (own or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/trailspark_loads").rstrip("/")
 
 
+#: Stored bytes of input for one task. Text in Parquet files grows about tenfold in memory.
+BYTES_PER_TASK = 16 << 20
+
+
+def partitions(df: DataFrame) -> int:
+    """How many tasks should share the work on ``df``: one for every
+    ``BYTES_PER_TASK`` of the files and tables it reads, and at least as many
+    as the session shuffles to."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    read = sum(size for size in sizes if size < 1 << 60)  # larger ones stand for unknown sizes
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-read // BYTES_PER_TASK))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value, so
     grouped pandas functions run on executors that do not have this library

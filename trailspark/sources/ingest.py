@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.text import drop_one_trailing_cr, newline_count, strip_ws
+from trailspark.session import partitions
 
 # The load skips any trajectory file holding more newline characters than
 # this: six header lines plus 2,500 points.
@@ -143,12 +144,11 @@ def latest_uploads(user_dirs: DataFrame, plt_files: DataFrame,
             .agg(F.max("modified_at").alias("latest_at"),
                  F.count(F.lit(1)).cast("int").alias("uploads")))
     # Parsing a file costs far more than its bytes suggest, so uploads are
-    # spread over an explicit number of partitions (adaptive execution would
-    # otherwise pack a few megabytes of text into one task). The join and the
+    # spread over a number of partitions that follows the input's size (adaptive
+    # execution would otherwise pack a few megabytes of text into one task). The join and the
     # window reuse this partitioning; the newest upload is picked by ">=",
     # as an equality would become a join key and move the contents again.
-    parts = int(plt_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    newest = (plt_files.repartition(parts, "file_path").join(keys, "file_path")
+    newest = (plt_files.repartition(partitions(plt_files), "file_path").join(keys, "file_path")
               .where(F.col("modified_at") >= F.col("latest_at")))
     one = Window.partitionBy("file_path").orderBy("modified_at")
     newest = (newest.withColumn("_copy", F.row_number().over(one))
