@@ -56,7 +56,9 @@ def trigram_counts(column: pa.Array) -> np.ndarray:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    """``x`` with rows of length 1, in place."""
+    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
+    return x
 
 
 def _clusters(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -83,17 +85,21 @@ class CentroidModel:
     sharpness: float = 20.0
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(np.log1p(counts) * self.idf)
+        """Weighted unit vectors, in the memory of ``counts``."""
+        np.log1p(counts, out=counts)
+        counts *= self.idf
+        return _unit(counts)
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language index, score and acceptance of each text."""
         counts = trigram_counts(column)
+        grams = counts.sum(axis=1)
         cosine = self.vectors(counts) @ self.centroids.T
         nearest = cosine.argmax(axis=1)
         best = np.vstack([cosine[:, self.owner == i].max(axis=1) for i in range(len(self.languages))]).T
         weight = np.exp(self.sharpness * (best - best.max(axis=1, keepdims=True)))
         # A short text holds few of a language's trigrams and lies further off.
-        room = np.minimum(1, np.sqrt(counts.sum(axis=1) / FULL_TEXT))
+        room = np.minimum(1, np.sqrt(grams / FULL_TEXT))
         return (self.owner[nearest], weight.max(axis=1) / weight.sum(axis=1),
                 cosine.max(axis=1) >= self.reach[nearest] * room)
 
@@ -108,12 +114,19 @@ def train(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str
     chosen = sample_per_class(docs, lang, max(20, sample // len(names)), doc_id, text)
     table = to_arrow(chosen)
     labels = np.array(table["label"].to_pylist())
-    counts = np.vstack([trigram_counts(c) for c in table["text"].chunks])
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+    counts = np.zeros((len(labels), 1 << BITS), np.float32)
+    at = 0
+    for chunk in table["text"].chunks:
+        for part in (chunk.slice(k, 256) for k in range(0, len(chunk), 256)):
+            counts[at:at + len(part)] = trigram_counts(part)
+            at += len(part)
+    del table
+    used = counts.any(axis=1)
+    idf = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1).astype(np.float32)
     model = CentroidModel(names, idf, np.zeros((0, 1 << BITS), np.float32), np.zeros(0, int), np.zeros(0))
     vectors = model.vectors(counts)
     for i, name in enumerate(names):
-        own = vectors[(labels == name) & (counts.sum(axis=1) > 0)]
+        own = vectors[(labels == name) & used]
         if not len(own):
             own = np.zeros((1, 1 << BITS), np.float32)
         centres = _clusters(own, per_language)

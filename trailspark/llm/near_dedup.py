@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.llm.samples import spare_name
 from trailspark.llm.words import WordHasher, mix, row_slices, shingles
 from trailspark.operators.graph import connected_components
 from trailspark.session import scratch_path, ship_with_tasks
@@ -132,9 +133,10 @@ def _sketch_rows(batches):
                 keys.append(sketches(labelled(items)).view(np.int64) if len(items) else [])
             lengths = np.cumsum([0] + [len(k) for k in keys], dtype=np.int32)
             flat = np.concatenate([np.asarray(k, np.int64) for k in keys])
-            yield pa.record_batch([part.column("doc_id"), pa.array(digests, pa.binary()), pa.array(owners, pa.int64()),
-                                   pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(lengths, flat)],
-                                  ["doc_id", "digest", "owner", "n", "keys"])
+            yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(digests, pa.binary()),
+                                   pa.array(owners, pa.int64()), pa.array(sizes, pa.int32()),
+                                   pa.ListArray.from_arrays(lengths, flat)],
+                                  ["doc_id", "text_hash", "digest", "owner", "n", "keys"])
 
 
 def _verifier(least: float):
@@ -170,12 +172,13 @@ def _text_key(words: np.ndarray) -> int:
     return int.from_bytes(xxhash.xxh3_128_digest(words.tobytes())[:8], "little", signed=True)
 
 
-PACKED = "block int, owners array<bigint>, totals array<int>, runs array<int>, items array<bigint>, seen array<int>"
+PACKED = "block int, source int, owners array<bigint>, totals array<int>, runs array<int>, items array<int>, seen array<int>"
 
 
-def _packed(block, owner, total, item, seen) -> pa.RecordBatch:
+def _packed(block, owner, total, item, seen, source: int = 0) -> pa.RecordBatch:
     """A row per block of arrays that are ordered by block and owner; what
-    repeats for an owner is stored once a run."""
+    repeats for an owner is stored once a run. ``source`` is the block that
+    the items were counted in."""
     new_block = np.concatenate([[True], block[1:] != block[:-1]])[:len(block)]
     first = np.flatnonzero(new_block | np.concatenate([[True], owner[1:] != owner[:-1]])[:len(block)])
     starts = np.flatnonzero(new_block)
@@ -185,17 +188,25 @@ def _packed(block, owner, total, item, seen) -> pa.RecordBatch:
     lists = [pa.ListArray.from_arrays(run_ends, pa.array(x, t)) for x, t in (
         (owner[first], pa.int64()), (total[first], pa.int32()), (runs, pa.int32()))]
     lists += [pa.ListArray.from_arrays(ends, pa.array(x, t)) for x, t in (
-        (item.view(np.int64), pa.int64()), (seen, pa.int32()))]
-    return pa.record_batch([pa.array(block[starts], pa.int32()), *lists],
-                           ["block", "owners", "totals", "runs", "items", "seen"])
+        (item, pa.int32()), (seen, pa.int32()))]
+    return pa.record_batch([pa.array(block[starts], pa.int32()), pa.array([source] * len(starts), pa.int32()), *lists],
+                           ["block", "source", "owners", "totals", "runs", "items", "seen"])
 
 
 def _unpacked(table: pa.Table) -> list[np.ndarray]:
-    """Owner, its total, item and count, an entry per item."""
+    """Owner, its total, item and count, an entry per item. An item is known
+    by the block that it was counted in and 32 more bits of its hash."""
     owners, totals, runs, items, seen = (
         np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
         for name in ("owners", "totals", "runs", "items", "seen"))
-    return [np.repeat(owners, runs), np.repeat(totals, runs), items, seen]
+    sizes = pc.list_value_length(table.column("items").combine_chunks()).to_numpy(zero_copy_only=False)
+    source = np.repeat(table.column("source").to_numpy().astype(np.int64), sizes)
+    return [np.repeat(owners, runs), np.repeat(totals, runs), source << 32 | items.view(np.uint32), seen]
+
+
+def _short(items: np.ndarray) -> np.ndarray:
+    """The lower 32 bits, as Arrow's integers."""
+    return items.astype(np.uint32).view(np.int32)
 
 
 def _spread_shingles(blocks: int):
@@ -213,7 +224,8 @@ def _spread_shingles(blocks: int):
                 block = (items % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
                 order = np.argsort(block, kind="stable")
                 yield _packed(block[order], np.repeat(np.array(list(own), np.int64), sizes)[order],
-                              np.repeat(sizes, sizes)[order], items[order], np.zeros(len(items), np.int32))
+                              np.repeat(sizes, sizes)[order], _short(items[order] >> np.uint64(32)),
+                              np.zeros(len(items), np.int32))
 
     return spread
 
@@ -234,22 +246,24 @@ def _count_texts(blocks: int):
         owner, total, item, seen = (x[seen > 1] for x in (owner, total, item, seen))
         block = (owner.view(np.uint64) % np.uint64(blocks)).astype(np.int32)
         order = np.lexsort((owner, block))
-        return pa.Table.from_batches([_packed(*(x[order] for x in (block, owner, total, item, seen)))])
+        return pa.Table.from_batches([_packed(*(x[order] for x in (block, owner, total, _short(item), seen)),
+                                              source=table.column("block")[0].as_py())])
 
     return count
 
 
 def _rarest(least: float):
     """The shingles by which a text must meet every near one: as many of its
-    rarest as may be missing there, and one more. Those that no other text has
-    come first, and a text with too many of them is near to none."""
+    rarest as may be missing there, and one more (a second one makes up for two
+    shingles that look the same). Those that no other text has come first, and
+    a text with too many of them is near to none."""
     def pick(table):
         owner, total, item, seen = _unpacked(table)
         order = np.lexsort((item, seen, owner))
         owner, total, item = owner[order], total[order], item[order]
         starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)])
         common = np.diff(np.append(starts, len(owner)))
-        take = common - np.ceil(least * total[starts] - 1e-6).astype(np.int64) + 1
+        take = common - np.ceil(least * total[starts] - 1e-6).astype(np.int64) + 2
         rank = np.arange(len(owner)) - np.repeat(starts, common)
         chosen = rank < np.repeat(take, common)
         return pa.table({"owner": owner[chosen], "item": item[chosen]})
@@ -297,7 +311,7 @@ def links_between(rows: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     class_id)`` with near members; ``rows(doc_id, text)`` has their words."""
     spark = rows.sparkSession
     total = texts.agg(F.sum("n")).first()[0] or 0
-    blocks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(total / COUNTED))
+    blocks = max(2 * spark.sparkContext.defaultParallelism, ceil(total / COUNTED))
     shared = (rows.select("text").mapInArrow(_spread_shingles(blocks), PACKED)
               .groupBy("block").applyInArrow(_count_texts(blocks), PACKED))
     path = scratch_path(spark, "rarest")
@@ -327,24 +341,26 @@ def links_between(rows: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         "family", place("asking").alias("a"), every("told").alias("b"), "id", "class_id", "text", F.lit(True).alias("asks"))
     told = members.select(
         "family", every("asking").alias("a"), place("told").alias("b"), "id", "class_id", "text", F.lit(False).alias("asks"))
-    return asks.union(told).groupBy("family", "a", "b").applyInArrow(_compare(least), "src bigint, dst bigint")
+    # The exchange by family above would also do, but leave a whole family to one task.
+    return asks.union(told).repartition("family", "a", "b").groupBy("family", "a", "b").applyInArrow(_compare(least), "src bigint, dst bigint")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """``(doc_id, class_id, class_size, n_links, kept)``, one row per row of
-    ``docs``.
+    """``(doc_id, text_hash, class_id, class_size, n_links, kept)``, one row
+    per row of ``docs``.
 
     ``class_id`` is the smallest id of the class and ``kept`` marks that row;
     ``n_links`` counts the different texts that were verified as near this one.
     Texts of equal words are of one class; a text without words, or a row
-    without id, is a class of its own. Rows that repeat an id are one document
-    to this operator.
+    without id, is a class of its own. Each row is judged by its own text, also
+    where rows share an id; of equal similarities none is preferred, as every
+    link counts.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     path = scratch_path(spark, "sketches")
-    rows.mapInArrow(_sketch_rows, "doc_id bigint, digest binary, owner bigint, n int, keys array<bigint>").write.parquet(path)
+    rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch_rows, "doc_id bigint, text_hash bigint, digest binary, owner bigint, n int, keys array<bigint>").write.parquet(path)
     sketched = spark.read.parquet(path)
     path = scratch_path(spark, "texts")
     (sketched.filter("n > 0 and doc_id is not null").groupBy("digest").agg(
@@ -374,16 +390,18 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id",
                                                    F.coalesce("n_links", F.lit(0)).alias("n_links"))
     same = (F.col("digest") == F.col("_digest")) & (F.col("n") > 0) & F.col("doc_id").isNotNull()
     class_id = F.coalesce("class_id", "doc_id")
-    return sketched.select("doc_id", "digest", "n").join(known, same, "left").select(
-        "doc_id", class_id.alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"),
+    return sketched.select("doc_id", "text_hash", "digest", "n").join(known, same, "left").select(
+        "doc_id", "text_hash", class_id.alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """``docs`` with one document of each class, all columns kept. Of rows
-    that repeat an id one stays; rows without id all stay."""
-    gone = near_duplicates(docs, least, doc_id, text).filter("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    rest = docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
-    return (rest.withColumn("_own", F.when(F.col(doc_id).isNull(), F.xxhash64(text)))
-            .dropDuplicates([doc_id, "_own"]).drop("_own"))
+    that repeat an id and text one stays; rows without id all stay."""
+    gone = near_duplicates(docs, least, doc_id, text).filter("not kept").select("doc_id", "text_hash").distinct()
+    same = (F.col(f"all.{doc_id}") == F.col("gone.doc_id")) & (F.xxhash64(f"all.{text}") == F.col("gone.text_hash"))
+    rest = docs.alias("all").join(gone.alias("gone"), same, "left_anti")
+    own, body = spare_name(docs, "own"), spare_name(docs, "body")
+    return (rest.withColumn(own, F.when(F.col(doc_id).isNull(), F.monotonically_increasing_id()))
+            .withColumn(body, F.xxhash64(text)).dropDuplicates([doc_id, own, body]).drop(own, body))

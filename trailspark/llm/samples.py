@@ -12,6 +12,14 @@ def _place(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a passing column that ``df`` doesn't have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def sample(rows: DataFrame, size: int, doc_id: str = "doc_id") -> DataFrame:
     """About ``size`` of ``rows``, or all where there are fewer. A row is in by
     the hash of its id alone, so none is compared with others or moved."""
@@ -25,7 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, d
     label. Only the sample's ids and labels are broadcast."""
     usable = labels.filter(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
     chosen = sample(usable, size, doc_id).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("label"))
-    return docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")).select(F.col(text).alias("text"), "label")
+    texts = docs.select(F.col(doc_id).alias("own_id"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("own_id") == F.col("_id")).select("text", "label")
 
 
 def sample_per_class(docs: DataFrame, label: str, size: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -33,8 +33,9 @@ ship_with_tasks(__name__)
 
 SKIPPABLE, SEEKABLE = struct.pack("<I", 0x184D2A5E), struct.pack("<I", 0x8F92EAB1)
 FRAME_BYTES = 1 << 20  # token bytes after which a frame is closed
-FILE_BYTES = 32 << 20  # compressed bytes after which a file is closed
-CACHED_WORDS = 400_000
+FILE_BYTES = 16 << 20  # compressed bytes after which a file is closed
+SLICE_BYTES = 1 << 20  # text that is encoded together
+CACHED_WORDS = 250_000
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4")])
 
 
@@ -53,6 +54,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         probe = self.tokenizer.encode(" a  b\n ", add_special_tokens=False).ids
         self.by_word = probe == self._ids("a") + self._ids("b")
         self.lower = self._ids("AZ") == self._ids("az")
@@ -74,9 +76,12 @@ class Encoder:
             if self.lower and b"<" not in text:  # names of special tokens keep their case
                 text = text.lower()
             pieces.append(text.replace(b"\n", b" ").split(b" "))
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*pieces).difference(self.known))
+        if len(self.known) > CACHED_WORDS:  # words not met again until the next time are forgotten
+            self.earlier, self.known = self.known, {}
+        new = set().union(*pieces).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((w, self.earlier[w]) for w in again)
+        self._learn(new - again)
         for words in pieces:
             yield b"".join(map(self.known.__getitem__, words)) + self.end
 
@@ -95,7 +100,7 @@ class Encoder:
         plain = [w for w in bare if w.isalpha()]
         for at in range(0, len(plain), 1000):
             words = plain[at:at + 1000]
-            ids = np.array(self._ids(" ".join(words)), "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
             if len(ends) != len(words):
                 rest += words
@@ -185,7 +190,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def build(batches):
         encode, file = Encoder(tokenizer_json, end_id), None
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", SLICE_BYTES):
                 data, offsets = utf8(part.column("text"))
                 texts = [data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
                 for key, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
