@@ -287,34 +287,29 @@ def test_domain_difference_tells_the_target(spark, empty):
     rows = [(i, prose(60, rng, VOCABULARY if i % 4 == 0 else other), i % 4 == 0 and i < 200) for i in range(400)]
     rows += [(900, None, None), (901, "...", False), (902, "one", False)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, wanted boolean")
-    models = domain_scores.train(docs, F.col("wanted"))
-    total = {r.pair: r.n for r in models.counts.groupBy(F.col("word").isNotNull().alias("pair")).agg(F.sum("corpus").alias("n")).collect()}
-    assert total[False] == sum(len(words(t)) for _, t, _ in rows)
-    assert total[True] == sum(max(0, len(words(t)) - 1) for _, t, _ in rows)
-    got = {r.doc_id: r for r in domain_scores.score_domain(docs, models).collect()}
+    got = {r.doc_id: r for r in domain_scores.score_domain(docs, F.col("wanted")).collect()}
+    assert sum(r.n_words for r in got.values()) == sum(len(words(t)) for _, t, _ in rows)
     assert max(got[i].difference for i in range(200, 400, 4)) < min(got[i].difference for i in range(201, 400, 4))
     assert got[900].difference is None and got[901].n_words == 0 and got[902].difference is not None
-    assert domain_scores.score_domain(empty, domain_scores.train(empty, F.lit(True))).count() == 0
+    assert domain_scores.score_domain(empty, F.lit(True)).count() == 0
 
 
-def test_domain_losses_count_every_pair_by_itself(spark, monkeypatch):
-    monkeypatch.setattr(domain_scores, "COMMON", 50)
+@pytest.mark.parametrize("common", [0, 50, 5000])
+def test_domain_losses_count_every_pair_by_itself(spark, monkeypatch, common):
+    monkeypatch.setattr(domain_scores, "COMMON", common)
     rng = random.Random(4)
-    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000)), i % 3 == 0) for i in range(300)]
+    rows = [(i, " ".join(f"w{int(3000 * rng.random() ** 3)}" for _ in range(1000)), i % 3 == 0) for i in range(300)]
     rows += [(900, rows[0][1], True), (901, rows[0][1], False), (902, "w1", False)]
-    docs = spark.createDataFrame(rows, "doc_id int, text string, wanted boolean").repartition(5)
-    models = domain_scores.train(docs, F.col("wanted"))
     single, double = [Counter(), Counter()], [Counter(), Counter()]
     for _, t, wanted in rows:
         own = t.split(" ")
         for m in (0, 1) if wanted else (1,):
             single[m].update(own)
             double[m].update(zip(own, own[1:]))
-    assert models.counts.count() == len(single[1]) + len(double[1])
-    new = [(1000, "w1 unknown w2 w3", False)]
-    more = spark.createDataFrame(rows[::50] + rows[-3:] + new, docs.schema)
-    got = {r.doc_id: r for r in domain_scores.score_domain(more, models).collect()}
-    for i, t, _ in rows[::50] + rows[-3:] + new:
+    new = [(1000, "w1 unknown w2 w3", True)]  # scored only
+    docs = spark.createDataFrame(rows + new, "doc_id int, text string, wanted boolean").repartition(5)
+    got = {r.doc_id: r for r in domain_scores.score_domain(docs, F.col("wanted"), F.col("doc_id") < 1000).collect()}
+    for i, t, _ in rows + new:
         own, losses = t.split(" "), []
         for one, two in zip(single, double):
             alone = [(one[w] + 1) / (one.total() + len(single[1]) + 1) for w in own]

@@ -102,7 +102,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def domain_differences(spark: SparkSession, root: str) -> DataFrame:
     """How much each document resembles the target sources' texts."""
     docs = table(spark, root, "documents")
-    return domain_scores.score_domain(docs, domain_scores.train(docs, F.col("source").isin(*TARGET_SOURCES)))
+    return domain_scores.score_domain(docs, F.col("source").isin(*TARGET_SOURCES))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
