@@ -34,7 +34,7 @@ COMMON = 1 << 16
 #: Documents in which frequent pairs are sought; all documents count them.
 SAMPLE = 5000
 #: Occurrences of words that one task looks at together.
-TOGETHER = 1_000_000
+TOGETHER = 2_000_000
 MODELS = ("target", "corpus")
 #: What is known of an occurrence: another word precedes it, it is a text's last word, its word is frequent.
 PRECEDED, LAST, FREQUENT = 1, 2, 4
@@ -109,8 +109,12 @@ def _text_words(column, hasher):
     return keys, n, np.repeat(np.arange(len(n)), n), words.view(np.int64), pairs.view(np.int64), marks
 
 
-def _add_up(losses: Losses, frequent):
-    """Count a block's occurrences and return their texts' sums."""
+SUMS = "block bigint, owners array<bigint>, asked array<int>, target array<float>, corpus array<float>"
+
+
+def _add_up(losses: Losses, frequent, blocks: int):
+    """Count a block's occurrences and return their texts' sums, dealt out by
+    text: a row for each block that will add them up."""
     def run(table: pa.Table) -> pa.Table:
         def flat(name, kind):
             return np.concatenate([np.zeros(0, kind), *[c.flatten().to_numpy() for c in table.column(name).chunks]]).astype(kind)
@@ -130,12 +134,26 @@ def _add_up(losses: Losses, frequent):
             both = np.bincount(of_pair, learned * preceded)[of_pair]
             part = np.where(preceded, losses.pair(m, both, alone), 0.0)
             part += np.where(common, 0.0, losses.word(m, alone) - np.where(mark & LAST > 0, losses.before(alone), 0.0))
-            sums.append(np.bincount(place, part, len(owners)).astype(float))
-        return pa.table([pa.array(owners), pa.array(np.bincount(place, minlength=len(owners)).astype(np.int64)),
-                         *map(pa.array, sums)], ["owner", "asked", *MODELS])
+            sums.append(np.bincount(place, part, len(owners)).astype(np.float32))
+        asked = np.bincount(place, minlength=len(owners)).astype(np.int32)
+        block = (owners.view(np.uint64) % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+        ends = pa.array(np.append(starts, len(block)), pa.int32())
+        return pa.table([pa.array(block[order][starts]), *[pa.ListArray.from_arrays(ends, pa.array(x[order]))
+                                                           for x in (owners, asked, *sums)]], ["block", "owners", "asked", *MODELS])
     return run
 
 
+def _join_sums(table: pa.Table) -> pa.Table:
+    """Each text's sums over all blocks of words."""
+    owners, *parts = (np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks])
+                      for name in ("owners", "asked", *MODELS))
+    owners, place = np.unique(owners, return_inverse=True)
+    return pa.table([pa.array(owners), *[pa.array(np.bincount(place, part)) for part in parts]],
+                    ["owner", *[f"{name}_sum" for name in ("asked", *MODELS)]])
+
+
 def score_domain(docs: DataFrame, is_target: Column, is_known: Column | None = None, strength: float = 5.0,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_words, target_loss, corpus_loss, difference)``, a row per
@@ -222,9 +240,8 @@ def score_domain(docs: DataFrame, is_target: Column, is_known: Column | None = N
 
     asked = texts.mapInArrow(ask, "block bigint, owners array<bigint>, runs array<int>, roles array<tinyint>, "
                                   "words array<int>, pairs array<int>, marks array<tinyint>")
-    sums = (asked.groupBy("block").applyInArrow(_add_up(losses, lambda: frequent.value),
-                                                "owner bigint, asked bigint, target double, corpus double")
-            .groupBy("owner").agg(*[F.sum(x).alias(f"{x}_sum") for x in ("asked", *MODELS)]))
+    sums = (asked.groupBy("block").applyInArrow(_add_up(losses, lambda: frequent.value, blocks), SUMS)
+            .groupBy("block").applyInArrow(_join_sums, "owner bigint, asked_sum double, target_sum double, corpus_sum double"))
     own = rows.mapInArrow(add, f"doc_id {dict(rows.dtypes)['doc_id']}, owner bigint, n_words bigint, rest bigint, "
                                "target double, corpus double")
     # Equal texts have asked together, each for the same terms.
