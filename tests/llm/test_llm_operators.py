@@ -8,6 +8,7 @@ whose names the operators might use themselves.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -24,7 +25,7 @@ from trailspark.llm import (decontaminate, domain_scores, exact_dedup, language,
 from trailspark.llm.words import WordHasher, row_slices
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-SCHEMA = "doc_id bigint, text string, lang string, source string, hash string, words string"
+SCHEMA = "doc_id bigint, text string, lang string, source string, hash string, words string, _id string, _source string, _gone string"
 RNG = random.Random(11)
 VOCABULARY = ["".join(RNG.choice("abcdeéfgh") for _ in range(RNG.randint(2, 8))) for _ in range(400)]
 
@@ -55,7 +56,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    return spark.createDataFrame([(i, t, "xx", "s", "h", "w") for i, t in texts], SCHEMA).repartition(5)
+    return spark.createDataFrame([(i, t, "xx", "s", "h", "w", "i", "o", "g") for i, t in texts], SCHEMA).repartition(5)
 
 
 @pytest.fixture()
@@ -253,9 +254,16 @@ def test_mixture_reaches_its_weights(spark, docs, texts, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
-def test_poisson_steps_at_large_rates(spark):
-    steps = spark.range(1).select(mixing.poisson_steps(F.lit(2000.0)).alias("p")).first().p
-    assert steps[-1] == pytest.approx(1) and sum(x <= 0.5 for x in steps) == pytest.approx(2000, abs=2)
+def test_poisson_steps(spark):
+    rates = spark.createDataFrame([("none", 0.0), ("small", 1.5), (None, 30.0), ("large", 1e6)], "source string, rate double")
+    got = {r.source: r for r in mixing.poisson_steps(rates).collect()}
+    assert "none" not in got and all(r.steps[-1] == pytest.approx(1, abs=1e-8) for r in got.values())
+    for source, rate in (("small", 1.5), (None, 30.0)):
+        assert got[source].first == 0
+        want = np.cumsum([math.exp(-rate + k * math.log(rate) - math.lgamma(k + 1)) for k in range(30)])
+        assert got[source].steps[:30] == pytest.approx(want, rel=1e-9)
+    median = got["large"].first + sum(x <= 0.5 for x in got["large"].steps)
+    assert median == pytest.approx(1e6, abs=2) and len(got["large"].steps) < 30_000
 
 
 def test_urls(spark):
@@ -263,6 +271,7 @@ def test_urls(spark):
              ("org", "/fr/", "allow"), ("org", "/fr/", "block"), (None, "/", "block")]
     urls = ["http://X.Example.NET/en/1?q#r", "https://b.a.example.net/english", "http://notnet/", "http://net/", "http://c.net",
             "http://c.net?x=/y", "ftp://q.org/fr/a/b//c", "nothing", None, "", "http://", "http://net:80/", "a://b.net//en/://d.org/fr/",
+            "http://" + "a." * 10_000 + "example.net" + "/en" * 10_000,
             "http://x.org/fr", "http://a.example.net/e\nn/"]
     pages = spark.createDataFrame([(i % 14, u, "h") for i, u in enumerate(urls)], "page_id int, url string, host string")
 

@@ -96,18 +96,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, doc_id:
     benchmark_windows(benchmark, size).write.parquet(path)
     hits = find_hits(docs, spark.read.parquet(path), doc_id, text)
     key = ["doc_id", "text_hash"]
-    items = hits.select(*key, F.explode("items").alias("item")).groupBy(*key).agg(
-        F.sort_array(F.collect_set("item")).alias("items"))
     # Occurrences merge into runs: a run starts where nothing before reaches.
     in_order = Window.partitionBy(*key).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (hits.groupBy(*key, "start").agg(F.max(F.col("start") + F.col("length")).alias("end"))
+    items = F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")
+    runs = (hits.groupBy(*key, "start").agg(F.max(F.col("start") + F.col("length")).alias("end"), items)
             .withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
             .withColumn("run", F.sum("new").over(in_order))
-            .groupBy(*key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy(*key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), items)
             .groupBy(*key).agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-                               F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
-    found = runs.join(items, key).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+                               F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+                               F.sort_array(items).alias("items")))
+    found = runs.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                                          "n_hit", "spans", "items")
     counted = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                           F.size(words_of(F.col(text))).cast("bigint").alias("n_words"))
@@ -127,14 +127,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     text and keeps the rest as it is.
     """
     found = (contamination(docs, benchmark, size, doc_id, text).filter("contaminated")
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_id", "_hash"]))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+             .select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"]))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    columns = [F.col(f"row.{c}") for c in docs.columns]
     if remove == "documents":
-        return docs.join(found, same, "left_anti")
-    pieces = F.regexp_extract_all(F.col(text), F.lit(f"[^{CASED_GAP}]+[{CASED_GAP}]*"), F.lit(0))
-    kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (s["start"] <= i) & (i < s["end"])))
-    cut = F.concat(F.regexp_extract(text, f"^[{CASED_GAP}]*", 0), F.array_join(kept, ""))
-    columns = [F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut).alias(text) if c == text else F.col(c)
-               for c in docs.columns]
-    return docs.join(found, same, "left").select(*columns)
+        return rows.join(found, same, "left_anti").select(*columns)
+    pieces = F.regexp_extract_all(F.col("text"), F.lit(f"[^{CASED_GAP}]+[{CASED_GAP}]*"), F.lit(0))
+    kept = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (s["start"] <= i) & (i < s["end"])))
+    cut = F.concat(F.regexp_extract("text", f"^[{CASED_GAP}]*", 0), F.array_join(kept, ""))
+    rest = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias(text)
+    return rows.join(found, same, "left").select(*[rest if c == text else F.col(f"row.{c}") for c in docs.columns])

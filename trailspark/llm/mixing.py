@@ -9,7 +9,9 @@ anywhere. The copies are then shuffled globally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.session import scratch_path
@@ -20,19 +22,30 @@ def uniform(*columns, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """The cumulative Poisson distribution at 0, 1, 2, ... as an array, long
-    enough that what lies beyond has no weight. Terms are kept as logarithms,
-    so large rates do not underflow."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("all"))
-
-    def step(acc, k):
-        log = acc["log"] + F.log(rate) - F.log(k.cast("double"))
-        total = acc["sum"] + F.exp(log)
-        return F.struct(log.alias("log"), total.alias("sum"), F.concat(acc["all"], F.array(total)).alias("all"))
-
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["all"]))
+def _log_factorial(k: Column) -> Column:
+    """ln(k!), by Stirling's series from 20 on."""
+    small, total = [0.0], 0.0
+    for i in range(1, 20):
+        total += math.log(i)
+        small.append(total)
+    series = (k * F.log(k) - k + F.log(2 * math.pi * k) / 2 + 1 / (12 * k) - 1 / (360 * F.pow(k, F.lit(3)))
+              + 1 / (1260 * F.pow(k, F.lit(5))))
+    return F.when(k < 20, F.get(F.array(*map(F.lit, small)), k.cast("int"))).otherwise(series)
+
+
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """``(source, first, steps)`` for every positive ``rate``: the cumulative
+    Poisson distribution at ``first``, ``first`` + 1, ... as an array. What lies
+    before and beyond has no weight, so its length grows with the rate's root."""
+    room = 12 * F.sqrt("rate") + 20
+    first = F.greatest(F.floor(F.col("rate") - room), F.lit(0))
+    spots = rates.filter("rate > 0").select("source", "rate", first.alias("first"), F.explode(
+        F.sequence(first, F.ceil(F.col("rate") + room))).alias("k"))
+    k = F.col("k").cast("double")
+    weight = F.exp(k * F.log("rate") - F.col("rate") - _log_factorial(k))
+    summed = F.sum(weight).over(Window.partitionBy("source").orderBy("k"))
+    return spots.withColumn("sum", summed).groupBy("source", "first").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("k", "sum"))), lambda s: s["sum"]).alias("steps"))
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, temperature: float = 0.5,
@@ -75,14 +88,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, temperature:
     Null sources form a source of their own; repeated rows draw alike; rows
     without text are repeated at the mixture's overall size.
     """
-    rates = repetition_rates(docs, weights, temperature, size, source, text)
-    plan = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
-    key = [F.col(doc_id), F.xxhash64(text)]
-    columns = [c for c in docs.columns if c.lower() != "copy"]
-    drawn = (docs.join(plan, F.col(source).eqNullSafe(F.col("_source")))
-             .withColumn("_u", uniform(*key, seed=seed))
-             .withColumn("_n", F.size(F.filter("_steps", lambda p: p <= F.col("_u"))))
-             .filter("_steps is not null and _n > 0"))
-    return (drawn.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-            .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col("copy"), F.xxhash64(text)))
-            .repartition("_order").sortWithinPartitions("_order").drop("_order"))
+    plan = poisson_steps(repetition_rates(docs, weights, temperature, size, source, text))
+    columns = [F.col(f"row.{c}") for c in docs.columns if c.lower() != "copy"]
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("of"), F.col(doc_id).alias("id"),
+                       F.xxhash64(text).alias("body"))
+    below = F.size(F.filter("steps", lambda p: p <= uniform(F.col("id"), F.col("body"), seed=seed)))
+    # Below the first step the distribution has no weight.
+    drawn = rows.join(plan, F.col("of").eqNullSafe(F.col("source"))).withColumn("n", F.col("first") + below).filter("n > 0")
+    return (drawn.select("row", "id", "body", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+            .withColumn("order", F.xxhash64(F.lit(seed + 1), "id", "copy", "body"))
+            .repartition("order").sortWithinPartitions("order").select(*columns, "copy"))

@@ -9,8 +9,6 @@ rules' precedence settle what remains.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +31,9 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^(?s:(.*/)?)", 1)
 
 
-def _places(text: Column, mark: str) -> Column:
-    """Where a character stands in a text, counted from 1."""
-    sizes = F.transform(F.split(text, re.escape(mark)), lambda part: F.length(part) + 1)
-    ends = F.aggregate(sizes, F.array().cast("array<int>"), lambda all_, n: F.concat(
-        all_, F.array(F.coalesce(F.try_element_at(all_, F.lit(-1)), F.lit(0)) + n)))
-    return F.slice(ends, F.lit(1), F.size(ends) - 1)
+def _count(text: Column, mark: str) -> Column:
+    """How often a character stands in a text."""
+    return F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit("")))
 
 
 def _keyed(df: DataFrame, host: Column, folder: Column) -> DataFrame:
@@ -62,20 +57,28 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page_
     listed = _keyed(rules.dropna(subset=["host", "path", "verdict"]).select(
         F.translate("host", UPPER, LOWER).alias("rule_host"), F.col("path").alias("rule_path"),
         F.col("verdict").alias("rule_verdict")), F.col("rule_host"), _folder(F.col("rule_path")))
-    # Each place (host, path) is judged once, however many pages are there.
+    # Each place (host, path) is judged once, however many pages are there. It is cut only where a rule could
+    # begin or end: as many dots and slashes as some rule has.
     places = seen.select("host", "path").filter("host <> ''").distinct()
-    host, path = F.col("host"), F.col("path")
-    dots, slashes = _places(host, "."), _places(path, "/")
-    suffixes = F.transform(F.concat(F.array(F.lit(0)), dots), lambda i: F.substr(host, i + 1))
-    folders = F.transform(F.concat(F.array(F.lit(0)), slashes), lambda i: F.substr(path, F.lit(1), i))
-    asked = _keyed(places.withColumn("_suffix", F.explode(suffixes)).withColumn("_folder", F.explode(folders)),
-                   F.col("_suffix"), F.col("_folder"))
+    cuts = listed.select(_count(F.col("rule_host"), ".").alias("dots"),
+                         _count(F.col("rule_path"), "/").alias("slashes")).distinct().collect()
+    cuts = F.array(*[F.struct(F.lit(c.dots).alias("dots"), F.lit(c.slashes).alias("slashes")) for c in cuts]).cast(
+        "array<struct<dots: int, slashes: int>>")
+    places = places.withColumn("dots", _count(F.col("host"), ".")).withColumn("slashes", _count(F.col("path"), "/"))
+    usable = F.filter(cuts, lambda c: (c["dots"] <= F.col("dots")) & (c["slashes"] <= F.col("slashes")))
+    cut = places.select("host", "path", F.explode(usable).alias("cut"))
+    suffix = F.call_function("substring_index", "host", F.lit("."), -F.col("cut.dots") - 1)
+    folder = F.when(F.col("cut.slashes") == 0, "").otherwise(F.concat(
+        F.call_function("substring_index", "path", F.lit("/"), F.col("cut.slashes")), F.lit("/")))
+    asked = _keyed(cut, suffix, folder)
     asked = asked.select("host", "path", "_short", F.col("_digest").alias("_asked"))
     hits = (asked.join(listed, "_short").filter("_asked = _digest and startswith(path, rule_path)")
             .groupBy("host", "path").agg(F.max(F.struct(
                 F.length("rule_host").alias("a"), F.length("rule_path").alias("b"),
                 (F.col("rule_verdict") == "block").alias("c"), "rule_verdict",
                 F.concat("rule_host", "rule_path").alias("rule"))).alias("won")))
-    return seen.join(hits, ["host", "path"], "left").select(
+    # URLs without a host fit no rule, so they need not meet in one task.
+    seen = seen.withColumn("_spread", F.when(F.col("host") == "", F.xxhash64("page_id")).otherwise(F.lit(0)))
+    return seen.join(hits.withColumn("_spread", F.lit(0).cast("bigint")), ["host", "path", "_spread"], "left").select(
         "page_id", "host", "path", F.col("won.rule").alias("rule"),
         F.coalesce("won.rule_verdict", F.lit(default)).alias("verdict"))
