@@ -17,9 +17,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from trailspark.llm import (decontaminate, domain_scores, exact_dedup, language, mixing, near_dedup, quality,
                             token_files, toxicity, url_filter)
 from trailspark.llm.words import WordHasher, row_slices
@@ -163,6 +165,19 @@ def test_languages(spark, empty):
     assert language.train(empty) is None and language.identify(empty, None).count() == 0
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_an_unlearned_language_is_rejected(unknown):
+    table = pq.read_table(f"{data_dir('sf0.1')}/documents.parquet", columns=["text", "lang"])
+    langs = np.array([x or "" for x in table["lang"].to_pylist()])
+    names = [x for x in ("de", "en", "es", "fr") if x != unknown]
+    learned = np.concatenate([np.flatnonzero(langs == x)[:600] for x in names])
+    model = language.fit(table["text"].take(pa.array(learned)), langs[learned], names)
+    accepted = {x: model.predict(table["text"].take(pa.array(np.flatnonzero(langs == x)[600:900])).combine_chunks())[2].mean()
+                for x in (*names, unknown)}
+    assert accepted.pop(unknown) < 0.1
+    assert min(accepted.values()) > 0.95
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(5)
     good = [prose(rng.randint(10, 90), rng) for _ in range(500)]
