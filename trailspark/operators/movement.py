@@ -191,19 +191,25 @@ def speed_outliers(trackpoints: DataFrame, max_kmh: float = 500.0) -> DataFrame:
     return out.where(F.col("speed_kmh") > float(max_kmh))
 
 
-def trip_segments(trackpoints: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
-    """Split each user's points into trips at recording gaps of at least
-    ``min_gap_seconds``; per trip its start, end, points, labelled points and
-    kilometres between consecutive points."""
-    pts = trackpoints.select("user_id", "source_file", "line_no", "date_time", "lat", "lon",
-                             "activity_id")
-    pts = with_previous(pts, ["user_id"], POINT_ORDER, ["date_time", "lat", "lon"])
+def split_trips(trackpoints: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
+    """Each point with its user's previous one, ``_start``, whether it begins
+    a trip, and ``_trip``, the order columns of the point that does. Trips end
+    at recording gaps of at least ``min_gap_seconds``."""
+    pts = with_previous(trackpoints, ["user_id"], POINT_ORDER, ["date_time", "lat", "lon"])
     starts = (F.col("prev1_date_time").isNull()
               | (seconds_between(F.col("prev1_date_time"), F.col("date_time"))
                  >= int(min_gap_seconds)))
     pts = pts.withColumn("_start", starts).withColumn(
         "_marker", F.when(F.col("_start"), F.struct(*[F.col(c) for c in POINT_ORDER])))
-    pts = fill_forward(pts, ["user_id"], point_order(), "_marker", "_trip")
+    return fill_forward(pts, ["user_id"], point_order(), "_marker", "_trip")
+
+
+def trip_segments(trackpoints: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
+    """Split each user's points into trips at recording gaps of at least
+    ``min_gap_seconds``; per trip its start, end, points, labelled points and
+    kilometres between consecutive points."""
+    pts = split_trips(trackpoints.select("user_id", "source_file", "line_no", "date_time", "lat", "lon",
+                                         "activity_id"), min_gap_seconds)
     km = F.when(~F.col("_start"), haversine_km(F.col("prev1_lat"), F.col("prev1_lon"),
                                                F.col("lat"), F.col("lon")))
     trips = pts.groupBy("user_id", "_trip").agg(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.operators import cleaning, density, places, routines, smoothing, trips
+from trailspark.operators import cleaning, density, places, routines, sharing, smoothing, trips
 from trailspark.plans.dataset import Dataset, materialize
+from trailspark.sources import storage
 
 
 def stay_points(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +66,16 @@ def smoothed_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Clean trackpoints without GPS jitter."""
     checked = cleaning.check_trackpoints(materialize(Dataset.at(spark, root)).trackpoints)
     return smoothing.smoothed_tracks(checked.where(F.col("reason").isNull()))
+
+
+def shareable_trackpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Points that can be given to others, stored as the table ``points``
+    of the database ``shareable``. Who is who is in the table ``persons`` of the
+    load's own database. Every run draws new names."""
+    points = materialize(Dataset.at(spark, root)).trackpoints
+    storage.write_table(sharing.random_names(points), "persons")
+    shared = sharing.shareable_points(points, storage.read_table(spark, "persons"))
+    # In order of the random names, so that the files' order tells nothing either.
+    storage.write_table(shared.repartitionByRange("person", "date_time").sortWithinPartitions("person", "date_time"),
+                        "points", "shareable")
+    return storage.read_table(spark, "points", "shareable")
