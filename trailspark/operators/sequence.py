@@ -15,6 +15,7 @@ bucket order agrees with row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,12 +54,42 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     One order over the whole table uses minutes as buckets, which are linked
     within each hour first and then from hour to hour.
     """
-    out = _with_previous(df, list(keys), list(order), list(values), time_col, bucket_unit, descending)
-    for k in range(2, n + 1):  # the predecessor's predecessor
-        before = [f"prev{k - 1}_{v}" for v in values]
-        out = _with_previous(out, list(keys), list(order), before, time_col, bucket_unit, descending)
-        out = out.withColumnsRenamed({f"prev1_{b}": f"prev{k}_{v}" for b, v in zip(before, values)})
-    return out
+    with_rows = _with_previous if n == 1 else partial(_with_several_previous, n=n)
+    return with_rows(df, list(keys), list(order), list(values), time_col, bucket_unit, descending)
+
+
+def _with_several_previous(df: DataFrame, keys: list, order: list, values: list, time_col: str,
+                           bucket_unit: str, descending: bool, n: int) -> DataFrame:
+    """The ``n`` rows before each, from one pass: those in its own bucket, and
+    before them the last ``n`` rows of earlier buckets."""
+    direction, of_last = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
+    b, h, row = "_seq_bucket", "_seq_hour", F.struct(*values)
+    wb = _pw(keys, [b]).orderBy(*map(direction, order))
+
+    def newest(*parts) -> Column:
+        rows = F.concat(*parts)
+        return F.slice(rows, F.greatest(F.size(rows) - n + 1, F.lit(1)), F.lit(n))
+
+    def before(window) -> Column:
+        return newest(F.flatten(F.collect_list("_seq_tail").over(window.rowsBetween(-n, -1))))
+
+    out = df.withColumn(b, _bucket(time_col, bucket_unit if keys else "minute")).withColumn(
+        "_seq_in", F.array_compact(F.array(*[F.lag(row, k).over(wb) for k in range(n, 0, -1)])))
+    tails = out.groupBy(*keys, b).agg(
+        of_last(newest("_seq_in", F.array(row)), F.struct(*order)).alias("_seq_tail"))
+    if keys:
+        carry = tails.select(*keys, b, before(_pw(keys).orderBy(direction(b))).alias("_seq_carry"))
+    else:
+        minutes = tails.withColumn(h, _bucket(b, "hour"))
+        minutes = minutes.withColumn("_seq_inner", before(_pw([h]).orderBy(direction(b))))
+        hours = minutes.groupBy(h).agg(of_last(newest("_seq_inner", "_seq_tail"), b).alias("_seq_tail")).select(
+            h, before(_pw([]).orderBy(direction(h))).alias("_seq_outer"))
+        carry = minutes.join(hours, h).select(b, newest("_seq_outer", "_seq_inner").alias("_seq_carry"))
+    joined = out.join(carry, [*keys, b], "left").withColumn("_seq_rows", newest("_seq_carry", "_seq_in"))
+    for k in range(1, n + 1):
+        for v in values:
+            joined = joined.withColumn(f"prev{k}_{v}", F.try_element_at("_seq_rows", F.lit(-k))[v])
+    return joined.drop(*[c for c in joined.columns if c.startswith("_seq_")])
 
 
 def _with_previous(df: DataFrame, keys: list, order: list, values: list, time_col: str,
