@@ -122,6 +122,16 @@ def test_catchup_matches_brute_force_in_and_out_of_order(spark):
         assert got == _brute_catchup(acts, pts)
 
 
+def test_catchup_sends_no_row_per_point_to_every_task(spark):
+    acts, pts = _random_case(1)
+    df = labeling.label_trackpoints_catchup(spark.createDataFrame(pts, PT_SCHEMA),
+                                            spark.createDataFrame(acts, ACT_SCHEMA))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    joins = [line for line in plan.splitlines() if "Join" in line and "rank#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_activity_at_matches_brute_force(spark):
     acts, _ = _random_case(5)
     rnd = random.Random(9)
