@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,16 @@ def test_nearest_trip_matches_all_pairs(spark, monkeypatch, together):
     assert len(got) > 40
 
 
+def test_one_call_compares_the_trips_of_many_cells():
+    # In each of 300 cells two trips, 10 micro-radians apart, and one that only asks.
+    rows = [(spot, asks, f"u{who}", START + dt.timedelta(hours=spot), np.array([0.0, 1e-3]) + who * 1e-5,
+             np.array([0.0, 0.0])) for spot in range(300) for who in range(3) for asks in (True, False) if asks or who < 2]
+    got = trips._nearest(500.0)(pd.DataFrame(rows, columns=["spot", "asks", "user_id", "trip_start", "lats", "lons"]))
+    assert len(got) == 900 and (got["trip_start"] == got["other_start"]).all()
+    assert set(zip(got["user_id"], got["other_user_id"])) == {("u0", "u1"), ("u1", "u0"), ("u2", "u1")}
+    assert np.allclose(got["distance_m"], 63.71)
+
+
 def test_trips_are_runs_of_movement(spark):
     steps = [(0, 0.0), (60, 0.001), (120, 0.008), (180, 0.008), (780, 0.02), (1381, 0.03), (1400, 0.04), (1420, 0.0301)]
     logs = [(i, "a", START + dt.timedelta(seconds=s), x, 0.0) for i, (s, x) in enumerate(steps)]

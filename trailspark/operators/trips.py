@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from trailspark.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trailspark.functions.timecalc import seconds_between
 from trailspark.operators.sequence import fill_forward, with_previous
-from trailspark.session import scratch_path, ship_with_tasks
+from trailspark.session import partitions, scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _R_M = EARTH_RADIUS_KM * 1000.0
-#: Trips on each side that one task compares, and distances computed together.
-TOGETHER, BATCH = 2000, 16
+#: Trips on each side of one spot that are compared at once, pairs that are
+#: bounded together, and distances computed together.
+TOGETHER, PAIRS, BATCH = 2000, 1_000_000, 256
 #: Side of a grid cell in metres: wide enough that few trips reach into several.
-GRID_M = 1000.0
+GRID_M = 2000.0
 
 
 def logged_fixes(user_dirs: DataFrame, day_logs: DataFrame) -> DataFrame:
@@ -68,65 +69,94 @@ def movement_trips(fixes: DataFrame, max_gap_seconds: int = 600, min_metres_per_
 
 # ------------------------------------------------------------ similar trips
 
-def frechet_m(track: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Discrete Frechet distance in metres from ``track`` to each of
-    ``others``; tracks are arrays of two rows, latitudes and longitudes in
-    radians. Goes through the table of position pairs diagonal by diagonal, so
-    memory grows with a track's length, not with its square."""
-    m, sizes = track.shape[1], np.array([o.shape[1] for o in others])
-    k = int(sizes.max())
-    lat, lon = (np.stack([np.pad(o[row], (0, k - o.shape[1])) for o in others]) for row in (0, 1))
-    cos, own_cos = np.cos(lat), np.cos(track[0])
-    last = before_last = np.full((len(others), m + 1), np.inf)
-    out = np.empty(len(others))
+def frechet_m(tracks: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Discrete Frechet distance in metres between each of ``tracks`` and the
+    one of ``others`` at the same place; tracks are arrays of two rows, latitudes
+    and longitudes in radians. Goes through the tables of position pairs diagonal
+    by diagonal, so memory grows with a track's length, not with its square.
+    Shorter tracks wait at their last position, which changes no distance."""
+    def level(side: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        longest = max(t.shape[1] for t in side)
+        lat, lon = (np.stack([np.pad(t[row], (0, longest - t.shape[1]), "edge") for t in side], axis=1) for row in (0, 1))
+        return lat, lon
+
+    (lat, lon), (their_lat, their_lon) = level(tracks), level(others)
+    m, k = len(lat), len(their_lat)
+    cos, their_cos = np.cos(lat), np.cos(their_lat)
+    last = before_last = np.full((m + 1, len(tracks)), np.inf)
     for t in range(m + k - 1):
         low, high = max(0, t - k + 1), min(m - 1, t)
         mine, theirs = slice(low, high + 1), slice(t - high, t - low + 1)
-        reach = (np.sin((lat[:, theirs][:, ::-1] - track[0, mine]) / 2) ** 2
-                 + cos[:, theirs][:, ::-1] * own_cos[mine] * np.sin((lon[:, theirs][:, ::-1] - track[1, mine]) / 2) ** 2)
+        reach = (np.sin((their_lat[theirs][::-1] - lat[mine]) / 2) ** 2
+                 + their_cos[theirs][::-1] * cos[mine] * np.sin((their_lon[theirs][::-1] - lon[mine]) / 2) ** 2)
         if t:
-            came = np.minimum(np.minimum(last[:, low:high + 1], last[:, low + 1:high + 2]), before_last[:, low:high + 1])
+            came = np.minimum(np.minimum(last[low:high + 1], last[low + 1:high + 2]), before_last[low:high + 1])
             reach = np.maximum(reach, came)
         now = np.full_like(last, np.inf)
-        now[:, low + 1:high + 2] = reach
-        ended = sizes == t - m + 2
-        out[ended] = now[ended, m]
+        now[low + 1:high + 2] = reach
         last, before_last = now, last
-    return 2 * _R_M * np.arcsin(np.minimum(1.0, np.sqrt(out)))
+    return 2 * _R_M * np.arcsin(np.minimum(1.0, np.sqrt(last[m])))
 
 
-def _bounds(trip, many: pd.DataFrame) -> np.ndarray:
-    """What the distance from a trip to each of ``many`` is at least."""
-    def apart(lat: str, lon: str):
-        p, q = getattr(trip, lat), many[lat].to_numpy()
-        h = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((many[lon].to_numpy() - getattr(trip, lon)) / 2) ** 2
+def _bounds(ends: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """What the distances between the trips ``i`` and ``j`` are at least. The
+    rows of ``ends`` are latitude and longitude of the first and of the last
+    position, greatest and least latitude."""
+    def apart(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+        p, q = lat[i], lat[j]
+        h = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((lon[j] - lon[i]) / 2) ** 2
         return 2 * _R_M * np.arcsin(np.minimum(1.0, np.sqrt(h)))
 
-    sides = [_R_M * np.abs(many[c].to_numpy() - getattr(trip, c)) for c in ("north", "south")]
-    return np.max([apart("lat0", "lon0"), apart("lat1", "lon1"), *sides], axis=0) * (1 - 1e-9)
+    sides = [_R_M * np.abs(side[j] - side[i]) for side in ends[4:]]
+    return np.maximum.reduce([apart(*ends[:2]), apart(*ends[2:4]), *sides]) * (1 - 1e-9)
+
+
+def _candidates(spots: np.ndarray, asks: np.ndarray):
+    """Pairs of a trip that asks and a known one in the same spot, at most about
+    ``PAIRS`` at a time, all pairs of a trip together."""
+    asking, known = np.flatnonzero(asks), np.flatnonzero(~asks)
+    known = known[np.argsort(spots[known], kind="stable")]
+    first, end = (np.searchsorted(spots[known], spots[asking], side) for side in ("left", "right"))
+    asking, first, many = (a[end > first] for a in (asking, first, end - first))
+    upto = np.cumsum(many)
+    for part in np.split(np.arange(len(asking)), np.flatnonzero(np.diff(upto // PAIRS)) + 1):
+        n = many[part]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        yield np.repeat(asking[part], n), known[np.repeat(first[part], n) + within]
 
 
 def _nearest(max_m: float):
-    def run(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        tracks = [np.stack([a, b]) for a, b in zip(known["lats"], known["lons"])]
-        users, starts = known["user_id"].to_numpy(), known["trip_start"].to_numpy()
-        found = []
-        for trip in asked.itertuples():
-            bound = _bounds(trip, known)
-            bound[(users == trip.user_id) & (starts == np.datetime64(trip.trip_start))] = np.inf
-            order = np.argsort(bound)
-            order = order[:np.searchsorted(bound[order], max_m, "right")]
-            own, best = np.stack([trip.lats, trip.lons]), (max_m, None, None)
-            for at in range(0, len(order), BATCH):
-                some = order[at:at + BATCH]
-                if bound[some[0]] > best[0]:
-                    break
-                for i, metres in zip(some, frechet_m(own, [tracks[i] for i in some])):
-                    if metres < best[0] or metres == best[0] and (best[1] is None or (users[i], starts[i]) < best[1:]):
-                        best = metres, users[i], starts[i]
-            if best[1] is not None:
-                found.append((trip.user_id, trip.trip_start, best[1], best[2], best[0]))
-        return pd.DataFrame(found, columns=["user_id", "trip_start", "other_user_id", "other_start", "distance_m"])
+    def run(trips: pd.DataFrame) -> pd.DataFrame:
+        tracks = [np.stack([a, b]) for a, b in zip(trips["lats"], trips["lons"])]
+        ends = np.array([(*t[:, 0], *t[:, -1], t[0].max(), t[0].min()) for t in tracks]).T
+        sizes = np.array([t.shape[1] for t in tracks])
+        who = trips.groupby(["user_id", "trip_start"], sort=True).ngroup().to_numpy()
+        best, found = np.full(len(trips), max_m), []
+        for i, j in _candidates(trips["spot"].to_numpy(), trips["asks"].to_numpy()):
+            bound = _bounds(ends, i, j)
+            near = (bound <= max_m) & (who[i] != who[j])
+            i, j, bound = i[near], j[near], bound[near]
+            order = np.lexsort((bound, i))
+            i, j, bound = i[order], j[order], bound[order]
+            place = np.arange(len(i)) - np.searchsorted(i, i)
+            done, turn = 0, 1
+            # The likeliest candidate of every trip, then the next two, four, ...
+            while len(i) and done <= place.max():
+                some = np.flatnonzero((place >= done) & (place < done + turn) & (bound <= best[i]))
+                some = some[np.lexsort((sizes[j[some]], sizes[i[some]]))]
+                for at in range(0, len(some), BATCH):
+                    a, b = i[some[at:at + BATCH]], j[some[at:at + BATCH]]
+                    metres = frechet_m([tracks[x] for x in a], [tracks[x] for x in b])
+                    np.minimum.at(best, a, metres)
+                    found.append(np.array([a, metres, who[b], b]))
+                done, turn = done + turn, 2 * turn
+        a, metres, other, b = np.concatenate([np.empty((4, 0)), *found], axis=1)
+        order = np.lexsort((other, metres, a))
+        order = order[metres[order] <= max_m]
+        order = order[np.unique(a[order], return_index=True)[1]]
+        own, others = (trips.iloc[x[order].astype("int64")].reset_index(drop=True) for x in (a, b))
+        return pd.DataFrame({"user_id": own["user_id"], "trip_start": own["trip_start"], "other_user_id": others["user_id"],
+                             "other_start": others["trip_start"], "distance_m": metres[order]})
     return run
 
 
@@ -155,7 +185,8 @@ def similar_trips(trips: DataFrame, max_m: float = 500.0) -> DataFrame:
     then the earlier start.
 
     Cells of both ends that many trips share are cut into pieces, and every
-    piece meets every other, so no task holds a whole crowd.
+    piece meets every other, so no task holds a whole crowd. Most cells hold few
+    trips, so a call of the comparison takes many of them at once.
     """
     spark = trips.sparkSession
     lats, lons = (F.transform("track", lambda p: F.radians(p[c])) for c in ("lat", "lon"))
@@ -173,22 +204,20 @@ def similar_trips(trips: DataFrame, max_m: float = 500.0) -> DataFrame:
     crowded = spark.read.parquet(path).groupBy(F.col("home").alias("cell")).count().where(F.col("count") > TOGETHER).select(
         "cell", F.ceil(F.col("count") / TOGETHER).alias("pieces"))
 
-    def dealt(cell: Column, own: str, other: str):
+    def dealt(cell: Column, asks: bool) -> DataFrame:
         """Each trip in one piece of its side, once for every piece of the other."""
         pieces = F.coalesce("pieces", F.lit(1).cast("bigint"))
-        side = spark.read.parquet(path).select(
-            cell.alias("cell"), "user_id", "trip_start", "lats", "lons",
-            F.array_max("lats").alias("north"), F.array_min("lats").alias("south"), *[
-                F.element_at(c, at).alias(name) for c, at, name in
-                (("lats", 1, "lat0"), ("lons", 1, "lon0"), ("lats", -1, "lat1"), ("lons", -1, "lon1"))])
-        return side.join(crowded, "cell", "left").withColumn(
-            own, F.pmod(F.xxhash64("user_id", "trip_start"), pieces)).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))).drop("pieces").groupBy(
-            "cell", "asking", "known")
-
-    asked = dealt(F.explode("near"), "asking", "known")
-    known = dealt(F.col("home"), "known", "asking")
-    best = asked.cogroup(known).applyInPandas(
+        side = spark.read.parquet(path).select(cell.alias("cell"), "user_id", "trip_start", "lats", "lons")
+        met = side.join(crowded, "cell", "left").select(
+            "*", F.pmod(F.xxhash64("user_id", "trip_start"), pieces).alias("own"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("other"))
+        return met.select(F.xxhash64("cell", *(("own", "other") if asks else ("other", "own"))).alias("spot"),
+                          F.lit(asks).alias("asks"), "user_id", "trip_start", "lats", "lons")
+
+    sides = dealt(F.explode("near"), True).unionByName(dealt(F.col("home"), False))
+    tasks = max(partitions(sides), -(-spark.read.parquet(path).count() // TOGETHER))
+    best = sides.withColumn("share", F.pmod("spot", F.lit(4 * tasks))).repartition(tasks, "share").groupBy(
+        "share").applyInPandas(
         _nearest(max_m), "user_id string, trip_start timestamp_ntz, other_user_id string, "
                          "other_start timestamp_ntz, distance_m double")
     return best.groupBy("user_id", "trip_start").agg(
