@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from unittest import mock
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trailspark.operators.sequence import fill_forward, running_aggregate, with_previous
+from trailspark.operators.sequence import apply_sorted_groups, fill_forward, running_aggregate, with_previous
 
 
 def _rows(seed, n=600):
@@ -94,3 +96,13 @@ def test_sorted_groups_arrive_whole_across_batches(spark):
     assert counts["big"] == 2500 and counts[None] == 30
     assert all(counts[f"g{i}"] == len(range(i, 900, 97)) for i in range(97))
     assert all(r.ordered for r in got)
+
+
+def test_results_of_small_groups_return_together():
+    data = mock.MagicMock()
+    apply_sorted_groups(data, ["k"], ["v"], lambda g: g.assign(v=g["v"].sum()), "k long, v long", num_partitions=1)
+    run = data.repartition.return_value.sortWithinPartitions.return_value.mapInPandas.call_args.args[0]
+    rows = pd.DataFrame({"k": [i // 3 for i in range(300)], "v": 1})
+    out = list(run(rows.iloc[i:i + 100] for i in range(0, 300, 100)))
+    assert len(out) <= 4
+    assert pd.concat(out).reset_index(drop=True).equals(rows.assign(v=3))

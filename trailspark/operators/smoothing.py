@@ -41,22 +41,25 @@ def smooth(seconds: np.ndarray, positions: np.ndarray, stiffness: float) -> np.n
     next1[1:-1] += weight * here * after
     next2[:-2] = weight * before * after
     start = positions[0]
-    main, next1, next2, found = (a.tolist() for a in (main, next1, next2, positions - start))
+    main, next1, next2 = main.tolist(), next1.tolist(), next2.tolist()
+    lat, lon = (positions - start).T.tolist()
+    # Plain numbers, since this runs for every point: the values of the two points before.
+    main1 = main2 = 1.0
+    link1 = far1 = far2 = lat1 = lat2 = lon1 = lon2 = 0.0
     for i in range(n):
-        for back, link in ((2, next2), (1, next1)):
-            if i >= back:
-                share = link[i - back] / main[i - back]
-                main[i] -= share * link[i - back]
-                if back == 1 and i < n - 1:
-                    next1[i] -= share * next2[i - 1]
-                found[i] = [a - share * b for a, b in zip(found[i], found[i - back])]
+        share2, share1 = far2 / main2, link1 / main1
+        main1, main2 = main[i] - share2 * far2 - share1 * link1, main1
+        lat1, lat2 = lat[i] - share2 * lat2 - share1 * lat1, lat1
+        lon1, lon2 = lon[i] - share2 * lon2 - share1 * lon1, lon1
+        link1, far1, far2 = next1[i] - share1 * far1, next2[i], far1
+        main[i], next1[i], lat[i], lon[i] = main1, link1, lat1, lon1
+    lat1 = lat2 = lon1 = lon2 = 0.0
     for i in range(n - 1, -1, -1):
-        rest = found[i]
-        for ahead, link in ((1, next1), (2, next2)):
-            if i + ahead < n:
-                rest = [a - link[i] * b for a, b in zip(rest, found[i + ahead])]
-        found[i] = [a / main[i] for a in rest]
-    return np.array(found) + start
+        link, far, whole = next1[i], next2[i], main[i]
+        lat1, lat2 = (lat[i] - link * lat1 - far * lat2) / whole, lat1
+        lon1, lon2 = (lon[i] - link * lon1 - far * lon2) / whole, lon1
+        lat[i], lon[i] = lat1, lon1
+    return np.array([lat, lon]).T + start
 
 
 def smoothed_tracks(points: DataFrame, stiffness: float = 1000.0) -> DataFrame:
