@@ -9,7 +9,7 @@ from conftest import data_dir
 from trailspark.operators import quality
 from trailspark.plans import jobs
 from trailspark.plans.dataset import Dataset, load_dataset, relabel_trackpoints
-from trailspark.sources import storage
+from trailspark.sources import ingest, storage
 
 
 def test_load_rerun_replaces_and_drop_is_repeatable(spark):
@@ -29,6 +29,15 @@ def test_load_rerun_replaces_and_drop_is_repeatable(spark):
     assert storage.drop_tables(spark, "t_rerun") == []
 
 
+def test_parsed_points_are_stored_compactly(spark, scratch_dir):
+    text = "\n" * 6 + "39.9,116.3,0,100,39000.5,2009-01-01,10:00:00\n"  # made up for the test
+    files = spark.createDataFrame([("Data/a/t.plt", "a", dt.datetime(2010, 1, 1), text)],
+                                  "file_path string, user_dir string, modified_at timestamp_ntz, content string")
+    parsed = ingest.parse_files(spark.createDataFrame([("a",)], "user_dir string"), files, f"{scratch_dir}/parsed")
+    assert parsed.points.count() == 1
+    assert all(name.endswith(".zstd.parquet") for name in parsed.points.inputFiles())
+
+
 def test_relabel_keeps_ids_and_other_columns(spark):
     root = data_dir("sf0.001")
     ds = Dataset.at(spark, root)
