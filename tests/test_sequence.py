@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trailspark.operators.sequence import apply_sorted_groups, fill_forward, running_aggregate, with_previous
+from trailspark.operators.sequence import apply_sorted_groups, fill_forward, running_aggregate, with_previous, with_runs
 
 
 def _rows(seed, n=600):
@@ -57,6 +57,28 @@ def test_fill_forward_equals_last_ignore_nulls(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_runs_equal_plain_windows(spark):
+    df = spark.createDataFrame(_rows(5), SCHEMA)
+    w = Window.partitionBy("k").orderBy("date_time", "seq")
+    marked = df.withColumn("p", F.lag("v").over(w)).withColumn(
+        "m", F.when(F.row_number().over(w).eqNullSafe(1) | (F.col("p") > F.col("v") + 3), F.struct("date_time", "seq")))
+    want = marked.select("seq", "p", F.last("m", ignorenulls=True).over(w).alias("run"))
+    got = with_runs(df, ["k"], ["date_time", "seq"], ["v"], F.col("prev1_v") > F.col("v") + 3, "run")
+    assert got.columns == [*df.columns, "prev1_v", "run"]
+    assert sorted(got.select("seq", "prev1_v", "run").collect()) == sorted(want.collect())
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, scratch_dir):
+    spark.createDataFrame(_rows(6), SCHEMA).write.parquet(f"{scratch_dir}/rows")
+    df = spark.read.parquet(f"{scratch_dir}/rows")
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with mock.patch("trailspark.session.BYTES_PER_TASK", 100):
+        for out in (with_previous(df, ["k"], ["date_time", "seq"], ["v"]),
+                    fill_forward(df, ["k"], [F.asc("date_time"), F.asc("seq")], "v", "x"),
+                    with_runs(df, ["k"], ["date_time", "seq"], ["v"], F.lit(False), "run")):
+            assert out.rdd.getNumPartitions() > few
+
+
 def test_running_aggregate_equals_window(spark):
     df = spark.createDataFrame(_rows(4), SCHEMA)
     order = [F.asc("date_time"), F.asc("seq")]
