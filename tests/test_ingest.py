@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from landing import label_line, plt_line, plt_text, write_landing
 from trailspark.plans import jobs
+from trailspark.plans.dataset import Dataset
 
 T0 = dt.datetime(2008, 3, 1, 8, 0, 0)
 
@@ -94,3 +97,9 @@ def test_file_quality_report_counts(spark, scratch_dir):
     assert rep["over.plt"].skipped and rep["over.plt"].point_lines == 2501
     assert rep["empty.plt"].point_lines == 0 and rep["empty.plt"].first_time is None
     assert "nouser.plt" not in rep
+
+
+def test_values_of_a_line_are_read_once(spark, scratch_dir):
+    points = Dataset.at(spark, _root(scratch_dir)).points
+    plan = points.where(F.col("lat") > 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4
