@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from trailspark.operators import places
+from trailspark.operators import density, places
 
 SCHEMA = ("user_id string, source_file string, line_no int, date_time timestamp_ntz, "
           "lat double, lon double, activity_id long, activity_line_no long")
@@ -130,3 +130,22 @@ def test_flows_count_direct_moves_between_places(spark):
     df = spark.createDataFrame([_stay(u, c, c, start) for u, start, c in visits], STAYS)
     got = sorted(tuple(r) for r in places.place_flows(places.with_places(df, min_stays=2)).collect())
     assert got == [(100, 100, 200, 200, 2, 2, 20.0), (200, 200, 100, 100, 1, 1, 180.0)]
+
+
+def test_density_splits_crowded_cells_without_a_row_per_level(spark):
+    rnd = random.Random(3)
+    # Made-up points: a crowd in one spot, a town around it and some far away.
+    rows = [(f"u{i % 7}", 40.0, 116.0) for i in range(30)] + [
+        (f"u{i % 5}", 40 + rnd.gauss(0, 0.01), 116 + rnd.gauss(0, 0.01)) for i in range(300)] + [
+        ("far", rnd.uniform(-95, 95), rnd.uniform(-185, 185)) for _ in range(60)]
+    got = density.adaptive_density(spark.createDataFrame(rows, "user_id string, lat double, lon double"), 10)
+    assert "explode" not in got._jdf.queryExecution().optimizedPlan().toString()
+    cells = {}
+    for user, lat, lon in rows:
+        if -90 <= lat < 90 and -180 <= lon < 180:
+            for n in range(21):
+                cell = n, int((lat + 90) / 180 * 2 ** n), int((lon + 180) / 360 * 2 ** n)
+                cells.setdefault(cell, []).append(user)
+    want = {(n, r, c, len(us), len(set(us))) for (n, r, c), us in cells.items()
+            if (n == 20 or len(us) <= 10) and (n == 0 or len(cells[n - 1, r // 2, c // 2]) > 10)}
+    assert {tuple(r) for r in got.collect()} == want

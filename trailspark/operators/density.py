@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailspark.session import scratch_path
+from trailspark.session import partitions, scratch_path
+
+TILE_LEVELS = 7
 
 
 def _index(share: Column, level: int) -> Column:
@@ -13,6 +15,37 @@ def _index(share: Column, level: int) -> Column:
     return F.floor(share * F.lit(float(1 << level)))
 
 
+def _split_around(cells: DataFrame, level: int, max_points: int, tasks: int | None = None) -> DataFrame:
+    """``row, col, points`` of cells of ``level`` with ``depth``: how many of
+    the larger cells around each hold more than ``max_points``.
+
+    Cells are counted up within tiles that span ``TILE_LEVELS`` levels, so a
+    tile has at most 4**TILE_LEVELS rows however many points it holds. The tiles
+    themselves, one row each, are then counted up in the same way. ``tasks``
+    share the first tiles.
+    """
+    if level == 0:
+        return cells.withColumn("depth", F.lit(0))
+    top = max(level - TILE_LEVELS, 0)
+    tile = ["tile_row", "tile_col"]
+
+    def around(n: int) -> list[Column]:
+        return [F.shiftright(c, level - n) for c in ("row", "col")]
+
+    tiled = cells.select("*", *[c.alias(name) for c, name in zip(around(top), tile)])
+    tiles = tiled.groupBy(*[F.col(t).alias(c) for t, c in zip(tile, ("row", "col"))]).agg(
+        F.sum("points").alias("points"))
+    outer = _split_around(tiles, top, max_points).select(
+        F.col("row").alias("tile_row"), F.col("col").alias("tile_col"), F.col("depth").alias("outer"))
+    tiled = tiled.repartition(tasks, *tile) if tasks else tiled
+    depth = F.col("outer")
+    for n in range(top, level):
+        cell = Window.partitionBy(*tile, *(around(n) if n > top else []))
+        tiled = tiled.withColumn(f"split_{n}", (F.sum("points").over(cell) > max_points).cast("int"))
+        depth = depth + F.col(f"split_{n}")
+    return tiled.join(outer, tile).select("row", "col", "points", depth.alias("depth"))
+
+
 def adaptive_density(points: DataFrame, max_points: int = 1000, finest: int = 20) -> DataFrame:
     """``level, cell_row, cell_col, points, users`` of every cell that holds a
     point and was not split.
@@ -37,16 +70,11 @@ def adaptive_density(points: DataFrame, max_points: int = 1000, finest: int = 20
         return [F.expr(f"shiftright({c}, {finest} - level)").alias(name) for c, name in
                 (("row", "cell_row"), ("col", "cell_col"))]
 
-    cells = counted.groupBy("row", "col").agg(F.sum("points").alias("points"))
-    above = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest - 1)))).select(
-        "*", *around())
-    split = above.groupBy("level", "cell_row", "cell_col").agg(F.sum("points").alias("all")).where(
-        F.col("all") > max_points).drop("all")
     # The cells around a finest cell that are split are those of levels 0, 1, ...
-    depth = above.join(split, ["level", "cell_row", "cell_col"], "left_semi").groupBy("row", "col").agg(
-        F.count(F.lit(1)).cast("int").alias("level"))
-    leaves = counted.join(depth, ["row", "col"], "left").withColumn("level", F.coalesce("level", F.lit(0))).select(
-        "level", *around(), "user_id", "points")
+    cells = counted.groupBy("row", "col").agg(F.sum("points").alias("points"))
+    depth = _split_around(cells, finest, max_points, partitions(points)).select(
+        "row", "col", F.col("depth").alias("level"))
+    leaves = counted.join(depth, ["row", "col"]).select("level", *around(), "user_id", "points")
     cell = ["level", "cell_row", "cell_col"]
     return leaves.groupBy(*cell, "user_id").agg(F.sum("points").alias("points")).groupBy(*cell).agg(
         F.sum("points").alias("points"), F.count(F.lit(1)).alias("users"))
