@@ -407,6 +407,32 @@ def test_token_files_round_trip(spark, docs, texts, empty, scratch_dir, tokenize
         start += len(ids)
 
 
+def test_words_are_encoded_once_whatever_marks_follow(tokenizer_json):
+    from tokenizers import Tokenizer
+
+    class Recorder:  # notes the texts that the tokenizer is given
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(word for text in texts for word in text.split(" "))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    path, asked = f"{tokenizer_json}/word_bpe_49k.json", []
+    encode, whole = token_files.Encoder(open(path, encoding="utf-8").read(), 1), Tokenizer.from_file(path)
+    encode.tokenizer, encode.letters = Recorder(encode.tokenizer), Recorder(encode.letters)
+    # Made up: words with marks, parts of contractions and names of special tokens.
+    texts = ["word Word, word!!\nword.$$$ été. été?! a1) don't. dogs' 's. x'S! ...", None, "", " \n",
+             "<|endoftext|>. A<|endoftext|> WORD|>. word<|endoftext|>!! b&<| |>c; ½. ²% e\u0301# ss\u0338="]
+    for _ in range(2):
+        got = list(encode(pa.array(texts)))
+        for text, ids in zip(texts, got, strict=True):
+            want = whole.encode(text or "", add_special_tokens=False).ids + [1]
+            assert np.frombuffer(ids, "<u4").tolist() == want, text
+    assert asked.count("word") == 1 and not {"word,", "word!!", "word.$$$"} & set(asked)
+    assert len(asked) == len(set(asked))
+
+
 def test_readers_decompress_only_what_they_need():
     import zstandard
 

@@ -16,17 +16,20 @@ is the last four bytes of the seek table, which are the same in every file.
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailspark.llm.words import row_slices, utf8
+from trailspark.llm.words import row_slices
 from trailspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +37,7 @@ ship_with_tasks(__name__)
 SKIPPABLE, SEEKABLE = struct.pack("<I", 0x184D2A5E), struct.pack("<I", 0x8F92EAB1)
 FRAME_BYTES = 1 << 20  # token bytes after which a frame is closed
 FILE_BYTES = 16 << 20  # compressed bytes after which a file is closed
-SLICE_BYTES = 1 << 20  # text that is encoded together
+SLICE_BYTES = 8 << 20  # text that is encoded together
 CACHED_WORDS = 250_000
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4")])
 
@@ -48,73 +51,107 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.uint32(end_id).tobytes()
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         probe = self.tokenizer.encode(" a  b\n ", add_special_tokens=False).ids
         self.by_word = probe == self._ids("a") + self._ids("b")
         self.lower = self._ids("AZ") == self._ids("az")
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Marks that end a word and are encoded apart from it.
+        self.marks = "".join(
+            mark for mark in set(string.punctuation).difference(*names)
+            if all(self._ids(word + mark) == self._ids(word) + self._ids(mark) for word in ("ab", "1")))
+        # The model alone does for words that nothing before it changes or splits.
+        self.letters = self.tokenizer
+        if self._keeps(string.ascii_lowercase) and not any(name.isalpha() for name in names):
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def _keeps(self, word: str) -> bool:
+        normal, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return ((normal is None or normal.normalize_str(word) == word)
+                and (pieces is None or [piece for piece, _ in pieces.pre_tokenize_str(word)] == [word]))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text, the end id appended, as bytes."""
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, the end id appended, as bytes. Null counts as empty."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            for text in texts:
-                yield np.array(self._ids(text.decode()), "<u4").tobytes() + self.end
+            for text in texts.to_pylist():
+                yield np.array(self._ids(text), "<u4").tobytes() + self.end
             return
-        pieces = []
-        for text in texts:
-            if self.lower and b"<" not in text:  # names of special tokens keep their case
-                text = text.lower()
-            pieces.append(text.replace(b"\n", b" ").split(b" "))
+        if self.lower:  # names of special tokens keep their case
+            texts = pc.if_else(pc.match_substring(texts, "<"), texts, pc.ascii_lower(texts))
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        places = pieces.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:  # words not met again until the next time are forgotten
             self.earlier, self.known = self.known, {}
-        new = set().union(*pieces).difference(self.known)
-        again = new.intersection(self.earlier)
-        self.known.update((w, self.earlier[w]) for w in again)
-        self._learn(new - again)
-        for words in pieces:
-            yield b"".join(map(self.known.__getitem__, words)) + self.end
-
-    def _learn(self, new: set[bytes]) -> None:
-        known = self.known
-        # A word before a full stop or comma has the ids of both, so only the
-        # bare word is encoded.
-        tails = {w for w in new if w[-1:] in b",." and w[-2:-1].isalnum()}
-        for mark in (b",", b"."):
-            if mark not in known:
-                known[mark] = np.array(self._ids(mark.decode()), "<u4").tobytes()
-        bare = [w.decode() for w in new - tails | {w[:-1] for w in tails} if w not in known]
+        new = []
+        for word in filterfalse(self.known.__contains__, words):
+            ids = self.earlier.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self.known[word] = ids
+        self._learn(new)
+        ids = list(map(self.known.__getitem__, words))
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids),
+                                               [None, pa.py_buffer(ends), pa.py_buffer(b"".join(ids))])
+        _, starts, data = ids.take(places.indices).buffers()
+        starts = np.frombuffer(starts, np.int64)[pieces.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        for start, end in zip(starts, starts[1:]):
+            yield data[start:end].tobytes() + self.end
+
+    def _learn(self, new: list[str]) -> None:
+        known, tails, bare = self.known, [], set()
+        # A word before a full stop or other marks has the ids of both, so only
+        # the bare word and the marks are encoded.
+        for word in new:
+            stem = word.rstrip(self.marks)
+            if len(stem) < len(word) and stem[-1:].isascii() and stem[-1:].isalnum():
+                tails.append((word, stem, word[len(stem):]))
+                bare.update(tails[-1][1:])
+            else:
+                bare.add(word)
         # Words of letters alone go through together: one ends where a token
         # that ends words does. Others are encoded one by one.
-        rest = [w for w in bare if not w.isalpha()]
-        plain = [w for w in bare if w.isalpha()]
-        for at in range(0, len(plain), 1000):
-            words = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            if len(ends) != len(words):
-                rest += words
-                continue
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, ends.tolist()):
-                known[word.encode()] = data[start:end]
-                start = end
+        simple, plain, rest = [], [], []
+        for word in bare.difference(known):
+            if not word.isalpha():
+                rest.append(word)
+            elif word.isascii() and word.islower():
+                simple.append(word)
+            else:
+                plain.append(word)
+        for tokenizer, group in ((self.letters, simple), (self.tokenizer, plain)):
+            for at in range(0, len(group), 1000):
+                words = group[at:at + 1000]
+                ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+                ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+                if len(ends) != len(words):
+                    rest += words
+                    continue
+                data = ids.tobytes()
+                known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
         for at in range(0, len(rest), 5000):
             words = rest[at:at + 5000]
             for word, done in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                known[word.encode()] = np.array(done.ids, "<u4").tobytes()
-        for w in tails:
-            known[w] = known[w[:-1]] + known[w[-1:]]
+                known[word] = np.array(done.ids, "<u4").tobytes()
+        for word, stem, marks in tails:
+            known[word] = known[stem] + known[marks]
 
 
 class FileBuilder:
@@ -186,14 +223,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     the same order. Null texts count as empty and hold the end id alone;
     repeated rows are all written; an empty table leaves no file. Memory in a
     task follows ``FILE_BYTES`` and the longest document."""
+    # A Python worker keeps a broadcast value from task to task, and so the
+    # encoder with the words it has met.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def build(batches):
-        encode, file = Encoder(tokenizer_json, end_id), None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"], end_id)
+        encode, file = shared.value["encoder"], None
         for batch in batches:
             for part in row_slices(batch, "text", SLICE_BYTES):
-                data, offsets = utf8(part.column("text"))
-                texts = [data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-                for key, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
+                for key, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
                     file = file or FileBuilder()
                     file.add(key, ids)
                     if file.size >= FILE_BYTES:
